@@ -87,7 +87,7 @@ def update_route_registry(registry: DataFrame, journeys: DataFrame,
         F.col("_first.t").alias("_train"),
         F.col("_first.x").alias("_datdep"),
     )
-    next_id = registry.agg(F.coalesce(F.max("route_id") + 1, F.lit(0)).alias("_base"))
+    next_id = registry.select(F.coalesce(F.max("route_id") + 1, F.lit(0))).scalar()
     numbered = two_phase_index(
         new,
         partition_cols=[],
@@ -95,8 +95,8 @@ def update_route_registry(registry: DataFrame, journeys: DataFrame,
         order_cols=["_day", "_train", "_datdep"],
         out="_pos",
     )
-    added = numbered.crossJoin(next_id).select(
-        (F.col("_base") + F.col("_pos")).cast("bigint").alias("route_id"),
+    added = numbered.select(
+        (next_id + F.col("_pos")).cast("bigint").alias("route_id"),
         "stop_sequence",
         "first_seen_batch",
     )
