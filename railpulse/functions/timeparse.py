@@ -59,14 +59,19 @@ def date_readable(c) -> Column:
     return F.when(c.isNotNull(), parse_service_date(c).isNotNull())
 
 
+# Date and clock text joined by one space.
+DATE_TIME_PATTERN = "dMMMyyyy H:mm:ss"
+
+
 def combine_date_time(date_text, time_text) -> Column:
-    """Zone-less timestamp of a date text and a clock text; null if either is null or unreadable."""
-    d = parse_service_date(date_text)
-    h, m, s, ok = _clock_parts(time_text)
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h, m, s),
-    )
+    """Zone-less timestamp of a date text and a clock text; null if either is null or unreadable.
+
+    The lenient parse only decides readability; the zone-less parse then runs
+    on readable text alone, so no session time zone enters the value.
+    """
+    text = F.concat(_col(date_text), F.lit(" "), _col(time_text))
+    readable = F.try_to_timestamp(text, F.lit(DATE_TIME_PATTERN)).isNotNull() & _col(time_text).rlike(TIME_REGEX)
+    return F.when(readable, F.to_timestamp_ntz(text, F.lit(DATE_TIME_PATTERN)))
 
 
 def floor_hour(ts) -> Column:

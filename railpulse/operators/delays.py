@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.operators.ranking import broadcast_small
+from railpulse.operators.ranking import small_table
 
 
 def station_medians(stops: DataFrame, batch_col: str = "source_file",
@@ -24,12 +24,13 @@ def station_medians(stops: DataFrame, batch_col: str = "source_file",
 def attach_next_station_median(stops: DataFrame, medians: DataFrame, batch_col: str = "source_file",
                                next_col: str = "next_ptcar_id") -> DataFrame:
     """Add ``median_delay_next_station``: the next station's median in the same batch; null at the last stop."""
-    m = broadcast_small(
+    m = small_table(
         medians.select(
             F.col(batch_col).alias("_mb"),
             F.col("ptcar_no").alias("_mp"),
             F.col("median_delay_arr").alias("median_delay_next_station"),
-        )
+        ),
+        "station-medians",
     )
     cond = (stops[batch_col] == m["_mb"]) & (stops[next_col] == m["_mp"])
     return stops.join(m, cond, "left").drop("_mb", "_mp")

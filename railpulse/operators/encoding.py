@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.operators.ranking import broadcast_small
+from railpulse.operators.ranking import broadcast_small, small_table
 
 
 def build_dictionaries(df: DataFrame, columns: list[str], scope: list[str] | None = None) -> DataFrame:
@@ -41,13 +41,13 @@ def apply_dictionaries(df: DataFrame, dictionaries: DataFrame, columns: dict[str
     """
     scope = list(scope or [])
     out = df
+    dictionaries = broadcast_small(dictionaries)
     for target, source in columns.items():
         d = dictionaries.where(F.col("column_name") == source).select(
             *[F.col(s).alias(f"_d_{s}") for s in scope],
             F.col("value").alias("_d_value"),
             F.col("code").alias(target),
         )
-        d = broadcast_small(d)
         cond = F.col(source).cast("string") == F.col("_d_value")
         for s in scope:
             cond = cond & (F.col(s) == F.col(f"_d_{s}"))
@@ -63,5 +63,7 @@ def encode_categories(df: DataFrame, columns: dict[str, str], scope: list[str] |
                       dictionaries: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Encode ``{output: source}`` columns; returns the coded frame and the dictionary table."""
     if dictionaries is None:
-        dictionaries = build_dictionaries(df, list(dict.fromkeys(columns.values())), scope)
+        dictionaries = small_table(
+            build_dictionaries(df, list(dict.fromkeys(columns.values())), scope), "dictionaries"
+        )
     return apply_dictionaries(df, dictionaries, columns, scope), dictionaries

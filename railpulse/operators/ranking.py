@@ -28,6 +28,18 @@ def broadcast_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+def small_table(df: DataFrame, name: str = "small-table",
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Write a derived lookup table once, then broadcast it if its row count allows.
+
+    Counting a derived table before broadcasting would compute its whole
+    lineage twice; writing it first means the count reads the stored rows.
+    """
+    from railpulse.session import materialize
+
+    return broadcast_small(materialize(df, name=name), max_rows)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])

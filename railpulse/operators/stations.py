@@ -58,21 +58,23 @@ def merge_station_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def add_station_attributes(stops: DataFrame, stations_current: DataFrame,
-                           station_col: str = "ptcar_no", next_col: str = "next_ptcar_id",
+                           station_col: str = "ptcar_no", next_col: str | None = "next_ptcar_id",
+                           attributes: dict[str, str] | None = None,
                            max_broadcast_rows: int | None = None) -> DataFrame:
     """Attach class, name and coordinates of the stop's station and of the next stop's station.
 
     Two left lookups against a size-checked broadcast of the dimension: the
     stop rows are not shuffled, and the row count never changes.
     """
+    attributes = attributes or STATION_ATTRIBUTES
     dim = stations_current.select(
-        "ptcar_id", *[F.col(src).alias(out) for out, src in STATION_ATTRIBUTES.items()]
+        "ptcar_id", *[F.col(src).alias(out) for out, src in attributes.items()]
     )
     dim = broadcast_small(dim) if max_broadcast_rows is None else broadcast_small(dim, max_broadcast_rows)
     here = dim.withColumnRenamed("ptcar_id", "_st_id")
     nxt = dim.select(
         F.col("ptcar_id").alias("_nx_id"),
-        *[F.col(c).alias(f"next_{c}") for c in STATION_ATTRIBUTES],
+        *[F.col(c).alias(f"next_{c}") for c in attributes],
     )
     out = stops.join(here, stops[station_col] == here["_st_id"], "left").drop("_st_id")
     if next_col is not None:
