@@ -29,6 +29,10 @@ from railpulse.sources.readers import (
 )
 
 
+# Next-stop columns of the shared sequenced frame; the dimension's names keep ``next_station_name``.
+NEXT_STOP = {"next_ptcar_id": "ptcar_no", "next_feed_name": "ptcar_lg_nm_nl"}
+
+
 def feed(spark: SparkSession, data_dir: str, with_file_order: bool = False) -> DataFrame:
     return read_stop_feed(spark, table_path(data_dir, "stop_events"), with_file_order)
 
@@ -64,7 +68,7 @@ def route_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequenced(spark: SparkSession, data_dir: str, legs: bool = True) -> DataFrame:
     """Distinct stop rows with stop numbers, next stop, timestamps and planned legs."""
-    seq = with_stop_times(sequence_stops(feed(spark, data_dir)))
+    seq = with_stop_times(sequence_stops(feed(spark, data_dir), next_cols=NEXT_STOP))
     return with_planned_legs(seq) if legs else seq
 
 
