@@ -1,0 +1,29 @@
+"""Structured Streaming versions of the ingest, hourly delay, journey completion and route registry jobs.
+
+Each job reads feed files as they land in a folder, keeps its progress in a
+checkpoint folder, and can be stopped and restarted without losing or
+repeating rows.  Run with ``trigger(availableNow=True)`` for incremental
+batch runs or with a processing-time trigger for a continuously running job.
+"""
+
+from railpulse.streaming.jobs import (
+    read_feed_stream,
+    read_hourly_delay,
+    read_journey_summaries,
+    read_stream_registry,
+    run_hourly_delay,
+    run_journey_completion,
+    run_route_registry,
+    run_stop_ingest,
+)
+
+__all__ = [
+    "read_feed_stream",
+    "read_hourly_delay",
+    "read_journey_summaries",
+    "read_stream_registry",
+    "run_hourly_delay",
+    "run_journey_completion",
+    "run_route_registry",
+    "run_stop_ingest",
+]
