@@ -69,3 +69,18 @@ def surviving_journey_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     seq = common.enriched(spark, data_dir)
     journeys = common.journeys_with_validity(seq)
     return surviving_journeys(journeys, route_stats_op(journeys))
+
+
+def valid_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and consecutive station pair of valid routes: legs run, mean planned minutes, median delay ahead."""
+    from railpulse.operators.delays import attach_next_station_median, station_medians
+
+    valid = common.valid_stops(spark, data_dir)
+    stops = attach_next_station_median(valid, station_medians(valid)).where(F.col("next_ptcar_id").isNotNull())
+    return stops.groupBy(
+        "source_file", F.col("ptcar_no").alias("from_ptcar"), F.col("next_ptcar_id").alias("to_ptcar")
+    ).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.avg("planned_leg_min").alias("avg_planned_min"),
+        F.max("median_delay_next_station").alias("median_delay_ahead"),
+    )
