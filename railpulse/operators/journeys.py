@@ -21,6 +21,9 @@ from railpulse.operators.ranking import two_phase_index
 JOURNEY_KEYS = ["source_file", "datdep", "train_no"]
 ORDER_COL = "record_id"
 
+# Train numbers per ranking bucket of one service day.
+TRAIN_BLOCK = 1000
+
 # Next-stop columns attached by default: output name -> source column.
 DEFAULT_NEXT = {"next_ptcar_id": "ptcar_no", "next_station_name": "ptcar_lg_nm_nl"}
 
@@ -112,19 +115,22 @@ def journey_table(seq: DataFrame, keys: list[str] | None = None,
 def number_journeys(journeys: DataFrame, batch_col: str = "source_file") -> DataFrame:
     """Add ``journey_id``: dense and 0-based within a batch, by service day then train number.
 
-    Service days are compared as dates, not as text.  Each (batch, day) is
-    ranked in its own task and shifted by the journeys of earlier days.
+    Service days are compared as dates, not as text.  Each (batch, day,
+    block of train numbers) is ranked in its own task and shifted by the
+    journeys of earlier buckets, so even a day holding most journeys is
+    spread over many tasks.
     """
     df = journeys
     if "service_day" not in df.columns:
         df = df.withColumn("service_day", parse_service_date("datdep"))
+    df = df.withColumn("_train_block", F.floor(F.col("train_no") / TRAIN_BLOCK))
     return two_phase_index(
         df,
         partition_cols=[batch_col],
-        bucket_cols=["service_day"],
+        bucket_cols=["service_day", "_train_block"],
         order_cols=["train_no", "datdep"],
         out="journey_id",
-    )
+    ).drop("_train_block")
 
 
 def route_strings(journeys: DataFrame) -> DataFrame:

@@ -89,13 +89,13 @@ def update_route_registry(registry: DataFrame, journeys: DataFrame,
     )
     next_id = registry.select(F.coalesce(F.max("route_id") + 1, F.lit(0))).scalar()
     numbered = two_phase_index(
-        new,
+        new.withColumn("_block", F.floor(F.col("_train") / 1000)),
         partition_cols=[],
-        bucket_cols=["first_seen_batch"],
-        order_cols=["_day", "_train", "_datdep"],
+        bucket_cols=["first_seen_batch", "_day", "_block"],
+        order_cols=["_train", "_datdep"],
         out="_pos",
     )
-    added = numbered.select(
+    added = numbered.drop("_block").select(
         (next_id + F.col("_pos")).cast("bigint").alias("route_id"),
         "stop_sequence",
         "first_seen_batch",

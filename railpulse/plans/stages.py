@@ -165,7 +165,7 @@ def stage_one_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_path(spark, "stage-one")
     out, registry = stage_one(*_stage_one_inputs(spark, data_dir))
     write_per_batch(out, f"{out_dir}/features", sort_cols=["journey_id", "stop_number"])
-    registry.write.mode("overwrite").parquet(f"{out_dir}/route_registry")
+    registry.write.parquet(f"{out_dir}/route_registry")
     return spark.read.parquet(f"{out_dir}/features").select(*STAGE_ONE_COLUMNS)
 
 
