@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from railpulse.functions.timeparse import clock_minutes, combine_date_time, minutes_between, weekday_name
 from railpulse.operators.delays import attach_next_station_median, station_medians
 from railpulse.operators.encoding import build_dictionaries, encode_categories
+from railpulse.operators.ranking import small_table
 from railpulse.operators.journeys import (
     JOURNEY_KEYS,
     journey_table,
@@ -84,7 +85,11 @@ def stage_one(feed: DataFrame, stations_rows: DataFrame, sites: DataFrame, hourl
     seq = seq.withColumn("planned_leg_min", minutes_between("planned_dep", "next_planned_arr"))
     stations_now = current_stations(stations_rows)
     seq = add_station_attributes(seq, stations_now, attributes=STAGE_ONE_STATION)
-    dictionaries = build_dictionaries(seq, list(FEED_CATEGORIES.values()), ["source_file"])
+    # Codes see every delivered value; repeated records add no new values, so
+    # the dictionaries come straight from the feed, without the journey windows.
+    dictionaries = small_table(
+        build_dictionaries(feed, list(FEED_CATEGORIES.values()), ["source_file"]), "feed-dictionaries"
+    )
     seq, _ = encode_categories(seq, FEED_CATEGORIES, ["source_file"], dictionaries)
     # Journeys, routes, validity and medians all read the sequenced stops:
     # write them once instead of recomputing the windows for each consumer.
