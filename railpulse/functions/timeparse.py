@@ -95,3 +95,23 @@ def weekday_name(d) -> Column:
 def year_month(d) -> Column:
     """``yyyy-MM`` text of a date."""
     return F.date_format(_col(d), "yyyy-MM")
+
+
+def batch_name(path_col, replace: dict[str, str] | None = None) -> Column:
+    """File stem of a path (``.../punctuality_raw_2022_01.parquet`` -> ``punctuality_raw_2022_01``).
+
+    ``replace`` rewrites parts of the name, for example a raw prefix into a
+    processed one for the output of a batch.
+    """
+    stem = F.regexp_extract(_col(path_col), r"([^/]+?)(\.[^./]*)?$", 1)
+    for old, new in (replace or {}).items():
+        stem = F.replace(stem, F.lit(old), F.lit(new))
+    return stem
+
+
+def pad_to(array_col, length, value=0.0) -> Column:
+    """Right-pad an array with ``value`` up to ``length`` elements (never truncates)."""
+    arr = _col(array_col)
+    n = F.lit(length) if isinstance(length, int) else _col(length)
+    missing = F.greatest(n - F.size(arr), F.lit(0))
+    return F.concat(arr, F.array_repeat(F.lit(value).cast("float"), missing))

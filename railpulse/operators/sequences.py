@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.hashing import stable_hash
+from railpulse.functions.timeparse import pad_to
 from railpulse.operators.ranking import broadcast_small, two_phase_index
 
 SPLITS = ("train", "validation", "test")
@@ -158,4 +159,7 @@ def padded_batches(examples: DataFrame, key_cols: list[str], seed: int = 42, bat
     mask = F.transform(
         F.array_repeat(F.lit(0), F.col("padded_target")), lambda _, i: i < F.col("n_targets")
     )
-    return out.withColumn("target_mask", mask)
+    return out.withColumns({
+        "target_mask": mask,
+        "padded_targets": pad_to("targets", F.col("padded_target")),
+    })

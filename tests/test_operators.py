@@ -205,3 +205,31 @@ def test_nearest_site_matches_brute_force(spark):
             assert site == want[pid][0] and math.isclose(d, want[pid][1])
         else:
             assert site is None and d is None
+
+
+def test_checked_projection_and_union(spark):
+    from railpulse.operators.columns import project_columns, union_batches
+
+    a = spark.createDataFrame([(1, "x")], "journey_id long, source_file string")
+    b = spark.createDataFrame([(1, 5)], "journey_id long, extra int")
+    with pytest.raises(KeyError):
+        project_columns(a, drop=["nope"])
+    u = union_batches(a, b)
+    assert u.count() == 2 and set(u.columns) == {"journey_id", "source_file", "extra"}
+
+
+def test_narrow_types(spark):
+    from railpulse.operators.columns import narrow_types
+
+    df = spark.createDataFrame([(1.0, 100000, 2.5), (3.0, 7, None)], "a double, b long, c double")
+    types = dict(narrow_types(df).dtypes)
+    assert types == {"a": "tinyint", "b": "int", "c": "double"}
+
+
+def test_batch_name_and_padding(spark):
+    from railpulse.functions.timeparse import batch_name, pad_to
+
+    r = spark.createDataFrame([("/x/Data_raw_punctuality_202201.parquet", [1.0, 2.0])], "p string, a array<float>").select(
+        batch_name("p", {"raw": "processed"}).alias("n"), pad_to("a", 4).alias("padded")
+    ).first()
+    assert r.n == "Data_processed_punctuality_202201" and r.padded == [1.0, 2.0, 0.0, 0.0]
