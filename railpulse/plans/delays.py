@@ -110,17 +110,22 @@ def delay_percentiles_by_relation(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def distinct_trains_by_station(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+# Log2 of the HLL sketch size: 4096 slots, about 1.6% relative error, exact in its small-set modes.
+HLL_LG_K = 12
+
+
+def distinct_trains_by_station(spark: SparkSession, data_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct trains and exact distinct calls per station and month.
 
-    ``approx_count_distinct`` (HyperLogLog++) is exact for small counts and
-    keeps a fixed-size sketch per group, so the hub station does not need a
-    set of all its trains.
+    A DataSketches HLL sketch per group keeps at most a few kilobytes and
+    merges map-side, so the hub station never needs the set of all its
+    trains; for small groups the sketch still holds every value and counts
+    exactly.
     """
     rows = _with_month(common.feed(spark, data_dir))
     return rows.groupBy("ptcar_no", "month").agg(
         F.count_distinct("record_id").alias("calls"),
-        F.approx_count_distinct("train_no", rsd).alias("trains_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("train_no", lg_k)).alias("trains_approx"),
     )
 
 

@@ -233,3 +233,38 @@ def test_batch_name_and_padding(spark):
         batch_name("p", {"raw": "processed"}).alias("n"), pad_to("a", 4).alias("padded")
     ).first()
     assert r.n == "Data_processed_punctuality_202201" and r.padded == [1.0, 2.0, 0.0, 0.0]
+
+
+def test_distinct_trains_sketch_is_exact_when_small(spark, sf001):
+    from railpulse.plans import delays
+    from railpulse.plans.common import feed
+    from railpulse.functions.timeparse import parse_service_date, year_month
+
+    approx = delays.distinct_trains_by_station(spark, sf001)
+    exact = feed(spark, sf001).withColumn("month", year_month(parse_service_date("datdep"))).groupBy(
+        "ptcar_no", "month").agg(F.count_distinct("train_no").alias("exact"))
+    rows = approx.join(exact, ["ptcar_no", "month"]).collect()
+    assert all(r.trains_approx == r.exact for r in rows if r.exact <= 100)
+    assert sum(abs(r.trains_approx - r.exact) <= 0.05 * r.exact for r in rows) >= 0.95 * len(rows)
+
+
+def test_delay_percentiles_rank_tolerance(spark, sf001):
+    from collections import defaultdict
+
+    from railpulse.plans import delays
+    from railpulse.plans.common import records
+    from railpulse.functions.timeparse import parse_service_date, year_month
+
+    rows = records(spark, sf001).where("delay_arr is not null and relation is not null").select(
+        "relation", year_month(parse_service_date("datdep")).alias("month"), "delay_arr").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.relation, r.month)].append(r.delay_arr)
+    for r in delays.delay_percentiles_by_relation(spark, sf001).collect():
+        vals = sorted(groups[(r.relation, r.month)])
+        n = len(vals)
+        assert r.arrivals == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
