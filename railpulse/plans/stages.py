@@ -91,9 +91,9 @@ def stage_one(feed: DataFrame, stations_rows: DataFrame, sites: DataFrame, hourl
         build_dictionaries(feed, list(FEED_CATEGORIES.values()), ["source_file"]), "feed-dictionaries"
     )
     seq, _ = encode_categories(seq, FEED_CATEGORIES, ["source_file"], dictionaries)
-    # Journeys, routes, validity and medians all read the sequenced stops:
-    # write them once instead of recomputing the windows for each consumer.
-    seq = materialize(seq, name="stage-one-stops")
+    # The stop rows stay hash-partitioned by journey: the journey table below
+    # is aggregated on that partitioning, and joining the surviving journeys
+    # back shuffles only the journey-level side, not the wide stop rows.
 
     validity = {
         "min_leg_min": F.min("planned_leg_min"),
@@ -101,7 +101,11 @@ def stage_one(feed: DataFrame, stations_rows: DataFrame, sites: DataFrame, hourl
             (F.col("latitude").isNull() | F.col("longitude").isNull()).cast("int")
         ).cast("boolean"),
     }
-    journeys = journey_table(seq, extra_aggs=validity, with_names=with_route_strings)
+    # One row per journey, written once: numbering, the registry, route
+    # statistics and route strings all read it.
+    journeys = materialize(
+        journey_table(seq, extra_aggs=validity, with_names=with_route_strings), name="stage-one-journeys"
+    )
     journeys = number_journeys(journeys)
     new_registry = update_route_registry(registry, journeys)
     journeys = journeys.join(
