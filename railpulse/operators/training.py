@@ -69,6 +69,9 @@ SCALED_COLUMNS = {
     "median_delay_next_station": "median_delay_next_station",
 }
 
+# Weather condition codes are whole numbers stored as doubles in the observations.
+INTEGER_CODES = ("weather_condition_code", "next_station_weather_condition_code")
+
 # Training columns holding fractional values; all others are whole numbers.
 FRACTIONAL_COLUMNS = set(SCALED_COLUMNS) | {"planned_time_to_next_stop"}
 
@@ -117,7 +120,9 @@ def build_training_rows(stage1: DataFrame, scope: list[str] | None = None,
         "real_time_arr", "real_time_dep", "delay_arr", "delay_dep",
     )
     kept, quarantine = fill_stop_times(renamed, fill_value=fill_value)
-    out = kept.select("source_file", "record_id", *TRAINING_COLUMNS)
+    out = kept.select("source_file", "record_id", *TRAINING_COLUMNS).withColumns(
+        {c: F.col(c).cast("int") for c in INTEGER_CODES}
+    )
     if fill_value is not None:
         numeric = [c for c in TRAINING_COLUMNS]
         out = out.fillna(fill_value, subset=numeric)
