@@ -137,13 +137,20 @@ def forward_fill(grid: DataFrame, measures=FORWARD_FILLED, zero_measures=ZERO_FI
 
 
 def attach_weather(stops: DataFrame, site_map: DataFrame, filled: DataFrame,
-                   measures=WEATHER_MEASURES) -> DataFrame:
+                   measures=WEATHER_MEASURES, stop_time_zone: str | None = None) -> DataFrame:
     """Weather at the stop's site and hour, and at the next stop's site at its planned arrival hour.
 
     The current hour is the real arrival, else the real departure, floored;
-    the next hour is the next stop's planned arrival, floored.  Stop times
-    and weather times are matched as they stand.
+    the next hour is the next stop's planned arrival, floored.  By default
+    stop times and weather times are matched as they stand; with
+    ``stop_time_zone`` (e.g. ``'Europe/Brussels'``) local stop times are
+    converted to UTC first, for observation tables kept in UTC.
     """
+    def to_weather_clock(c):
+        if stop_time_zone is None:
+            return c
+        return F.convert_timezone(F.lit(stop_time_zone), F.lit("UTC"), c)
+
     sites = broadcast_small(site_map.select("ptcar_id", "site_id").where(F.col("site_id").isNotNull()))
     here = sites.select(F.col("ptcar_id").alias("_p"), F.col("site_id").alias("_site"))
     nxt = sites.select(F.col("ptcar_id").alias("_np"), F.col("site_id").alias("_nsite"))
@@ -151,8 +158,8 @@ def attach_weather(stops: DataFrame, site_map: DataFrame, filled: DataFrame,
         stops.join(here, stops["ptcar_no"] == here["_p"], "left").drop("_p")
         .join(nxt, F.col("next_ptcar_id") == nxt["_np"], "left").drop("_np")
         .withColumns({
-            "_hour": floor_hour(F.coalesce("real_arr", "real_dep")),
-            "_nhour": floor_hour("next_planned_arr"),
+            "_hour": floor_hour(to_weather_clock(F.coalesce("real_arr", "real_dep"))),
+            "_nhour": floor_hour(to_weather_clock(F.col("next_planned_arr"))),
         })
     )
     cur = filled.select(

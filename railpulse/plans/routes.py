@@ -43,9 +43,21 @@ def extended_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_registry_op(registry, _feed_journeys(spark, data_dir))
 
 
-def update_route_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry extended with every new stop sequence of the feed, stored as a table."""
-    return materialize(extended_registry(spark, data_dir), spark, "route-registry")
+def update_route_registry(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Store the registry, append every new stop sequence of the feed to it, and read it back.
+
+    Stored rows are never rewritten: new routes are appended as new files.
+    """
+    from railpulse.session import work_path
+    from railpulse.sources.schemas import ROUTE_REGISTRY_SCHEMA
+
+    registry_dir = registry_dir or work_path(spark, "route-registry")
+    common.route_registry(spark, data_dir).write.parquet(registry_dir)
+    stored = spark.read.schema(ROUTE_REGISTRY_SCHEMA).parquet(registry_dir)
+    extended = update_registry_op(stored, _feed_journeys(spark, data_dir))
+    new_routes = extended.join(stored.select("route_id"), "route_id", "left_anti")
+    new_routes.write.mode("append").parquet(registry_dir)
+    return spark.read.schema(ROUTE_REGISTRY_SCHEMA).parquet(registry_dir)
 
 
 def route_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

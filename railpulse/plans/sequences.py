@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from railpulse.operators.sequences import (
 )
 from railpulse.operators.training import FEATURE_COLUMNS, SCALED_COLUMNS
 from railpulse.plans import common
-from railpulse.session import materialize
+from railpulse.session import materialize, work_path
 
+LOG = logging.getLogger(__name__)
 EXAMPLE_KEYS = ["source_file", "journey_id"]
 SEED = 42
 
@@ -126,12 +128,17 @@ def quarantine_bad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     report = per_row.groupBy(*EXAMPLE_KEYS).agg(
         F.sum("_bad").cast("int").alias("bad_values"), F.min("_first").alias("_first")
     )
-    return ex.join(report, EXAMPLE_KEYS, "left").select(
+    checked = ex.join(report, EXAMPLE_KEYS, "left").select(
         *EXAMPLE_KEYS,
         (F.coalesce("bad_values", F.lit(0)) == 0).alias("valid"),
         F.coalesce("bad_values", F.lit(0)).cast("int").alias("bad_values"),
         F.when(F.col("_first").isNotNull(), F.element_at(names, F.col("_first").cast("int"))).alias("first_bad_column"),
     )
+    checked = materialize(checked, spark, "sequence-check")
+    quarantine = checked.where(~F.col("valid"))
+    quarantine.write.parquet(work_path(spark, "sequence-quarantine"))
+    LOG.info("sequence examples that will not convert: %d", quarantine.count())
+    return checked
 
 
 def assign_padded_batches(spark: SparkSession, data_dir: str, batch_size: int = 256) -> DataFrame:

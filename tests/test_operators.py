@@ -268,3 +268,21 @@ def test_delay_percentiles_rank_tolerance(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_weather_lookup_with_stop_time_zone(spark):
+    from railpulse.operators.weather import attach_weather
+
+    stops = spark.createDataFrame(
+        [(1, 10, None, "2022-07-01 10:30:00", None)],
+        "record_id long, ptcar_no long, next_ptcar_id long, real_arr string, next_planned_arr string",
+    ).select("record_id", "ptcar_no", "next_ptcar_id",
+             F.col("real_arr").cast("timestamp_ntz").alias("real_arr"),
+             F.lit(None).cast("timestamp_ntz").alias("real_dep"),
+             F.col("next_planned_arr").cast("timestamp_ntz").alias("next_planned_arr"))
+    site_map = spark.createDataFrame([(10, 1)], "ptcar_id long, site_id long")
+    grid = spark.createDataFrame([(1, "2022-07-01 08:00:00", 1.0), (1, "2022-07-01 10:00:00", 2.0)],
+                                 "site_id long, time string, temp double").withColumn("time", F.col("time").cast("timestamp_ntz"))
+    same = attach_weather(stops, site_map, grid, measures=("temp",)).first()
+    utc = attach_weather(stops, site_map, grid, measures=("temp",), stop_time_zone="Europe/Brussels").first()
+    assert same.temp == 2.0 and utc.temp == 1.0
