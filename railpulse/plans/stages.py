@@ -243,8 +243,9 @@ def fill_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_training_months(spark: SparkSession, data_dir: str, source_files: list[str] | None = None) -> DataFrame:
     """Surviving stop rows of the chosen files, each keyed by (file, per-file journey number)."""
-    valid = common.valid_stops(spark, data_dir)
+    from railpulse.plans.sequences import valid_stops_with_ids
+
+    valid = valid_stops_with_ids(spark, data_dir)
     if source_files:
         valid = valid.where(F.col("source_file").isin(source_files))
-    ids = number_journeys(journey_table(valid)).select(*JOURNEY_KEYS, "journey_id")
-    return valid.join(ids, JOURNEY_KEYS).select("record_id", "source_file", "journey_id", "stop_number")
+    return valid.select("record_id", "source_file", "journey_id", "stop_number")
