@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.geo import haversine_km, unit_vector_cell
 from railpulse.functions.timeparse import floor_hour
-from railpulse.operators.ranking import broadcast_small
+from railpulse.operators.ranking import broadcast_small, small_table
 from railpulse.sources.schemas import WEATHER_MEASURES
 
 # Default period of the feed, inclusive whole hours.
@@ -162,6 +162,10 @@ def attach_weather(stops: DataFrame, site_map: DataFrame, filled: DataFrame,
             "_nhour": floor_hour(to_weather_clock(F.col("next_planned_arr"))),
         })
     )
+    # The filled grid is written once; when it is small enough it is broadcast
+    # and the stop rows are not shuffled at all, otherwise both lookups are
+    # shuffle joins on (site, hour).
+    filled = small_table(filled.select("site_id", "time", *measures), "weather-grid")
     cur = filled.select(
         F.col("site_id").alias("_site"), F.col("time").alias("_hour"), *[F.col(m) for m in measures]
     )
