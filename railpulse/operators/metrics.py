@@ -46,3 +46,25 @@ def check_same_shape(rows: DataFrame, actual_len: str, predicted_len: str) -> Da
         "_shape_ok",
         F.assert_true(F.col(actual_len) == F.col(predicted_len), F.lit("actual and predicted lengths differ")),
     ).drop("_shape_ok")
+
+
+def padded_batch_metrics(rows: DataFrame, group_cols: list[str], batch_cols: list[str],
+                         actual: str = "actual", predicted: str = "predicted",
+                         is_padding: str | None = None) -> DataFrame:
+    """Per-batch metrics averaged over batches with batch sizes as weights.
+
+    This is the form a batched training loop reports: each batch's loss,
+    MSE, RMSE and R2 are computed on its own (padding positions included
+    when ``is_padding`` marks them, as zeros against zeros), then averaged
+    per group with the batch's example count as weight.  ``regression_metrics``
+    is the exact whole-split form.
+    """
+    r = rows
+    if is_padding is not None:
+        r = r.withColumns({
+            actual: F.when(F.col(is_padding), F.lit(0.0)).otherwise(F.col(actual)),
+            predicted: F.when(F.col(is_padding), F.lit(0.0)).otherwise(F.col(predicted)),
+        })
+    per_batch = regression_metrics(r, group_cols + batch_cols, actual, predicted).withColumnRenamed("mae", "loss")
+    sizes = rows.groupBy(*group_cols, *batch_cols).agg(F.count_distinct("source_file", "journey_id").alias("batch_size"))
+    return weighted_epoch_metrics(per_batch.join(sizes, group_cols + batch_cols), group_cols)

@@ -286,3 +286,16 @@ def test_weather_lookup_with_stop_time_zone(spark):
     same = attach_weather(stops, site_map, grid, measures=("temp",)).first()
     utc = attach_weather(stops, site_map, grid, measures=("temp",), stop_time_zone="Europe/Brussels").first()
     assert same.temp == 2.0 and utc.temp == 1.0
+
+
+def test_padded_batch_metrics_weight_by_batch_size(spark):
+    from railpulse.operators.metrics import padded_batch_metrics
+
+    rows = spark.createDataFrame(
+        [("f", 1, "t", 0, 10.0, 12.0, False), ("f", 1, "t", 0, 0.0, 0.0, True),
+         ("f", 2, "t", 1, 20.0, 30.0, False), ("f", 3, "t", 1, 40.0, 40.0, False)],
+        "source_file string, journey_id long, split string, batch_no long, actual double, predicted double, pad boolean",
+    )
+    m = padded_batch_metrics(rows, ["split"], ["batch_no"], is_padding="pad").first()
+    # Batch 0: errors 2 and 0 (padding), one example; batch 1: errors 10 and 0, two examples.
+    assert math.isclose(m.loss, (1 * 1.0 + 2 * 5.0) / 3)
