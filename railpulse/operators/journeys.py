@@ -58,18 +58,15 @@ def sequence_stops(feed: DataFrame, keys: list[str] | None = None, order_col: st
 
     Adds ``stop_number`` (0-based), ``remaining_stops`` (0 at the last stop),
     ``n_stops`` and one ``lead`` column per ``next_cols`` entry (null at the
-    last stop).  Copies of a record are adjacent in the journey's order, so
-    they are dropped inside the same window pass instead of by a separate
-    shuffle on the record number.
+    last stop).  Copies are dropped first with a map-side partial
+    de-duplication, so even a record delivered a huge number of times
+    reaches the journey shuffle at most once per input task; all window
+    columns then share one partitioning and one sort.
     """
     keys = keys or JOURNEY_KEYS
     next_cols = DEFAULT_NEXT if next_cols is None else next_cols
     w = journey_window(keys, order_col)
-    first_copies = (
-        feed.withColumn("_prev_order", F.lag(order_col).over(w))
-        .where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order_col)))
-        .drop("_prev_order")
-    )
+    first_copies = distinct_records(feed, order_col)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = {
         "stop_number": (F.row_number().over(w) - 1).cast("int"),
