@@ -27,18 +27,28 @@ EXAMPLE_KEYS = ["source_file", "journey_id"]
 SEED = 42
 
 
+def surviving_journey_ids(spark: SparkSession, data_dir: str, seq: DataFrame | None = None) -> DataFrame:
+    """Journey-level table of valid-route journeys with their per-file number over all journeys."""
+    seq = common.enriched(spark, data_dir) if seq is None else seq
+    journeys = number_journeys(common.journeys_with_validity(seq))
+    return surviving_journeys(journeys, route_stats(journeys)).select(*JOURNEY_KEYS, "journey_id")
+
+
 def valid_stops_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops of valid routes keyed by (file, journey number over all of the file's journeys)."""
     seq = common.enriched(spark, data_dir)
-    journeys = number_journeys(common.journeys_with_validity(seq))
-    keep = surviving_journeys(journeys, route_stats(journeys)).select(*JOURNEY_KEYS, "journey_id")
-    return seq.join(keep, JOURNEY_KEYS)
+    return seq.join(surviving_journey_ids(spark, data_dir, seq), JOURNEY_KEYS)
 
 
 def journey_splits(spark: SparkSession, data_dir: str, stops: DataFrame | None = None,
                    val_size: float = 0.1, test_size: float = 0.2, seed: int = SEED) -> DataFrame:
-    stops = valid_stops_with_ids(spark, data_dir) if stops is None else stops
-    return assign_splits(stops.select(*EXAMPLE_KEYS), EXAMPLE_KEYS, val_size, test_size, seed)
+    """Split of the surviving journeys; the journey keys are written once and read for count and rank."""
+    if stops is None:
+        keys = surviving_journey_ids(spark, data_dir).select(*EXAMPLE_KEYS)
+    else:
+        keys = stops.select(*EXAMPLE_KEYS).distinct()
+    keys = materialize(keys, spark, "journey-keys")
+    return assign_splits(keys, EXAMPLE_KEYS, val_size, test_size, seed)
 
 
 def split_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
