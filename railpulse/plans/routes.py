@@ -87,7 +87,12 @@ def valid_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and consecutive station pair of valid routes: legs run, mean planned minutes, median delay ahead."""
     from railpulse.operators.delays import attach_next_station_median, station_medians
 
-    valid = common.valid_stops(spark, data_dir)
+    valid = materialize(
+        common.valid_stops(spark, data_dir).select(
+            "source_file", "ptcar_no", "next_ptcar_id", "delay_arr", "planned_leg_min"
+        ),
+        spark, "valid-stops",
+    )
     stops = attach_next_station_median(valid, station_medians(valid)).where(F.col("next_ptcar_id").isNotNull())
     return stops.groupBy(
         "source_file", F.col("ptcar_no").alias("from_ptcar"), F.col("next_ptcar_id").alias("to_ptcar")

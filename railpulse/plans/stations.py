@@ -64,7 +64,12 @@ def station_median_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_delay_next_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each surviving stop with the median arrival delay of its next station in the batch."""
-    valid = common.valid_stops(spark, data_dir)
+    # The surviving stops feed both the medians and the lookup: write the few
+    # columns they need once rather than run route validation twice.
+    valid = materialize(
+        common.valid_stops(spark, data_dir).select("record_id", "source_file", "ptcar_no", "next_ptcar_id", "delay_arr"),
+        spark, "valid-stops",
+    )
     return attach_next_station_median(valid, station_medians(valid)).select(
         "record_id", "median_delay_next_station"
     )
