@@ -1,6 +1,5 @@
 """Ingest, quarantine, rule checks and redelivery reports on small made-up feeds."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
