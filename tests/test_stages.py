@@ -31,3 +31,11 @@ def test_forecaster_beats_carrying_the_last_delay_forward(spark, sf001):
 def test_reloaded_model_scores_identically(spark, sf0001):
     rows = forecast.reload_delay_forecaster(spark, sf0001).collect()
     assert rows and all(r.predicted_before == r.predicted_after for r in rows)
+
+
+def test_tuning_keeps_one_best_trial(spark, sf0001):
+    rows = forecast.tune_delay_forecaster(spark, sf0001, trials=4, parallelism=2).collect()
+    assert [r.trial_no for r in rows] == [0, 1, 2, 3]
+    best = [r for r in rows if r.is_best]
+    assert len(best) == 1 and best[0].val_loss == min(r.val_loss for r in rows)
+    assert all(r.settings.split(";") == sorted(r.settings.split(";")) for r in rows)
