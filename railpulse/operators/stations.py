@@ -94,7 +94,10 @@ def unknown_stations(stops: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def station_name_mismatch(stops: DataFrame, stations_current: DataFrame) -> DataFrame:
-    """Feed names that differ from the dimension name beyond case and outer white space."""
+    """Feed names that differ from the dimension name beyond case and outer white space.
+
+    ``stops`` must hold one row per record (see ``distinct_records``).
+    """
     feed = (
         stops.where(F.col("ptcar_lg_nm_nl").isNotNull())
         .select("record_id", "ptcar_no", F.lower(F.trim("ptcar_lg_nm_nl")).alias("feed_name"))
@@ -106,8 +109,9 @@ def station_name_mismatch(stops: DataFrame, stations_current: DataFrame) -> Data
         )
     )
     joined = feed.join(dim, "ptcar_no")
+    # ``stops`` holds one row per record, so counting rows counts distinct records.
     return (
         joined.where(~F.col("feed_name").eqNullSafe(F.col("dimension_name")))
         .groupBy("ptcar_no", "feed_name", "dimension_name")
-        .agg(F.count_distinct("record_id").alias("rows"))
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
