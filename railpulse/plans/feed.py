@@ -53,7 +53,8 @@ def validate_feed_batches(spark: SparkSession, data_dir: str,
     """Rows failing each schema rule per feed file, before processing."""
     seq = sequence_stops(common.feed(spark, data_dir), next_cols={})
     flagged = rule_flags(seq)
-    enforce_rules(flagged, policy or DEFAULT_RULE_POLICY)
+    _, held = enforce_rules(flagged, policy or DEFAULT_RULE_POLICY)
+    held.select("source_file", "record_id", "failed_rules").write.parquet(work_path(spark, "feed-rule-quarantine"))
     return rule_report(flagged).select("source_file", "rule", "failing", "example_record")
 
 

@@ -234,7 +234,8 @@ def fill_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
         clock_minutes("real_time_dep").alias("real_time_dep"),
         "delay_arr", "delay_dep",
     )
-    kept, _ = fill_stop_times_op(rows)
+    kept, quarantine = fill_stop_times_op(rows)
+    quarantine.select("record_id").write.parquet(work_path(spark, "stop-times-quarantine"))
     return kept.select(
         "record_id", "arrival_hour", "arrival_minute", "departure_hour", "departure_minute",
         "arrival_delay_seconds", "departure_delay_seconds",
