@@ -36,6 +36,7 @@ from railpulse.operators.weather import DEFAULT_END, DEFAULT_START, arrival_time
 from railpulse.plans import common
 from railpulse.session import materialize, work_path
 from railpulse.sources.schemas import WEATHER_MEASURES
+from railpulse.sources.readers import read_csv
 from railpulse.sources.sinks import write_per_batch
 
 FEED_CATEGORIES = {
@@ -208,7 +209,7 @@ def read_training_csv(spark: SparkSession, path: str, as_text: bool = False) ->
         return DoubleType() if c in FRACTIONAL_COLUMNS else LongType()
 
     schema = StructType([StructField(c, kind(c)) for c in TRAINING_COLUMNS] + [StructField("source_file", StringType())])
-    df = spark.read.option("header", True).schema(schema).csv(path)
+    df = read_csv(spark, path, schema)
     return df.select("source_file", *TRAINING_COLUMNS)
 
 
