@@ -64,5 +64,5 @@ def materialize(df: DataFrame, spark: SparkSession | None = None, name: str = "s
     """
     spark = spark or df.sparkSession
     path = work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

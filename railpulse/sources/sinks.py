@@ -26,6 +26,6 @@ def write_per_batch(df: DataFrame, path: str, batch_col: str = "source_file",
         writer.format(fmt).save(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
-    """Delimited text with a header row."""
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
+    """Delimited text with a header row; an existing folder is an error unless ``mode`` says otherwise."""
     df.write.mode(mode).option("header", header).csv(path)
