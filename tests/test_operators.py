@@ -299,3 +299,12 @@ def test_padded_batch_metrics_weight_by_batch_size(spark):
     m = padded_batch_metrics(rows, ["split"], ["batch_no"], is_padding="pad").first()
     # Batch 0: errors 2 and 0 (padding), one example; batch 1: errors 10 and 0, two examples.
     assert math.isclose(m.loss, (1 * 1.0 + 2 * 5.0) / 3)
+
+
+def test_two_phase_index_with_null_buckets_and_partitions(spark):
+    rows = [(None if i % 7 == 0 else i % 3, "f" if i % 2 else "g", (i * 13) % 17, i) for i in range(120)]
+    df = spark.createDataFrame(rows, "b int, p string, o int, id int")
+    got = {r.id: r.idx for r in two_phase_index(df.repartition(5), ["p"], ["b"], ["o", "id"], out="idx").collect()}
+    w = Window.partitionBy("p").orderBy(F.col("b").asc_nulls_first(), "o", "id")
+    want = {r.id: r.idx for r in df.withColumn("idx", F.row_number().over(w) - 1).collect()}
+    assert got == want
