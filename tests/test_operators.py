@@ -308,3 +308,14 @@ def test_two_phase_index_with_null_buckets_and_partitions(spark):
     w = Window.partitionBy("p").orderBy(F.col("b").asc_nulls_first(), "o", "id")
     want = {r.id: r.idx for r in df.withColumn("idx", F.row_number().over(w) - 1).collect()}
     assert got == want
+
+
+def test_sequencing_ignores_partitioning_and_keeps_invariants(spark, sf0001):
+    from railpulse.plans.common import feed
+
+    raw = feed(spark, sf0001)
+    a = sequence_stops(raw).select("record_id", "stop_number", "remaining_stops", "n_stops", "next_ptcar_id")
+    b = sequence_stops(raw.repartition(7, "record_id")).select(*a.columns)
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert a.where(F.col("stop_number") + F.col("remaining_stops") != F.col("n_stops") - 1).count() == 0
+    assert a.count() == raw.select("record_id").distinct().count()
