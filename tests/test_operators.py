@@ -319,3 +319,24 @@ def test_sequencing_ignores_partitioning_and_keeps_invariants(spark, sf0001):
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.where(F.col("stop_number") + F.col("remaining_stops") != F.col("n_stops") - 1).count() == 0
     assert a.count() == raw.select("record_id").distinct().count()
+
+
+def test_clock_parsing_against_a_plain_parser(spark):
+    import random
+    import re
+
+    rng = random.Random(7)
+    texts = [f"{rng.randint(0, 25)}:{rng.randint(0, 61):02d}:{rng.randint(0, 61):02d}" for _ in range(300)]
+    # Made-up malformed clock texts for the test.
+    texts += ["7:5:00", " 6:05:00", "06:05", "", "ab:cd:ef", "006:05:00", None]
+
+    def plain(t):
+        m = re.fullmatch(r"(\d{1,2}):(\d{2}):(\d{2})", t) if t is not None else None
+        if not m:
+            return None
+        h, mi, s = map(int, m.groups())
+        return h * 60 + mi if h < 24 and mi < 60 and s < 60 else None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.m for r in df.select("i", clock_minutes("t").alias("m")).collect()}
+    assert got == {i: plain(t) for i, t in enumerate(texts)}
