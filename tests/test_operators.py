@@ -340,3 +340,39 @@ def test_clock_parsing_against_a_plain_parser(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.m for r in df.select("i", clock_minutes("t").alias("m")).collect()}
     assert got == {i: plain(t) for i, t in enumerate(texts)}
+
+
+def test_date_time_parsing_against_a_plain_parser(spark):
+    import datetime as dt
+    import random
+    import re
+
+    months = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+    rng = random.Random(11)
+    pairs = []
+    for _ in range(300):
+        day = rng.randint(1, 31)
+        mon = rng.choice(months)
+        mon = mon if rng.random() < 0.7 else mon.lower()
+        d = f"{day:02d}{mon}2022" if rng.random() < 0.5 else f"{day}{mon}2022"
+        t = f"{rng.randint(0, 23)}:{rng.randint(0, 59):02d}:{rng.randint(0, 59):02d}"
+        pairs.append((d, t))
+    # Made-up unreadable values for the test.
+    pairs += [("30FEB2022", "6:00:00"), ("01XYZ2022", "6:00:00"), (None, "6:00:00"), ("01JAN2022", None)]
+
+    def plain(d, t):
+        if d is None or t is None:
+            return None
+        m = re.fullmatch(r"(\d{1,2})([A-Za-z]{3})(\d{4})", d)
+        c = re.fullmatch(r"(\d{1,2}):(\d{2}):(\d{2})", t)
+        if not m or not c or m.group(2).upper() not in months:
+            return None
+        try:
+            return dt.datetime(int(m.group(3)), months.index(m.group(2).upper()) + 1, int(m.group(1)),
+                               *map(int, c.groups()))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(i, d, t) for i, (d, t) in enumerate(pairs)], "i int, d string, t string")
+    got = {r.i: r.ts for r in df.select("i", combine_date_time("d", "t").alias("ts")).collect()}
+    assert got == {i: plain(d, t) for i, (d, t) in enumerate(pairs)}
