@@ -376,3 +376,20 @@ def test_date_time_parsing_against_a_plain_parser(spark):
     df = spark.createDataFrame([(i, d, t) for i, (d, t) in enumerate(pairs)], "i int, d string, t string")
     got = {r.i: r.ts for r in df.select("i", combine_date_time("d", "t").alias("ts")).collect()}
     assert got == {i: plain(d, t) for i, (d, t) in enumerate(pairs)}
+
+
+def test_hourly_grid_applies_corrections_and_fills_missing_hours(spark):
+    from railpulse.operators.weather import densify_hourly
+
+    sites = spark.createDataFrame([(1,), (2,)], "site_id long")
+    obs = spark.createDataFrame(
+        [(1, "2022-01-01 00:00:00", 1.0, ("f", 0)), (1, "2022-01-01 00:00:00", 5.0, ("f", 9)),
+         (1, "2022-01-01 02:00:00", 2.0, ("f", 1)), (1, "2022-01-01 05:00:00", 9.0, ("f", 2)),
+         (3, "2022-01-01 01:00:00", 7.0, ("f", 3))],
+        "site_id long, time string, temp double, file_order struct<file:string,row:bigint>",
+    ).withColumn("time", F.col("time").cast("timestamp_ntz"))
+    grid = densify_hourly(obs, sites, "2022-01-01 00:00:00", "2022-01-01 03:00:00", measures=("temp",))
+    got = {(r.site_id, r.time.hour): (r.temp, r.observed) for r in grid.collect()}
+    assert len(got) == 8
+    assert got[(1, 0)] == (5.0, True) and got[(1, 1)] == (None, False) and got[(1, 2)] == (2.0, True)
+    assert all(got[(2, h)] == (None, False) for h in range(4))
