@@ -393,3 +393,17 @@ def test_hourly_grid_applies_corrections_and_fills_missing_hours(spark):
     assert len(got) == 8
     assert got[(1, 0)] == (5.0, True) and got[(1, 1)] == (None, False) and got[(1, 2)] == (2.0, True)
     assert all(got[(2, h)] == (None, False) for h in range(4))
+
+
+def test_station_medians_and_next_station_lookup(spark):
+    from railpulse.operators.delays import attach_next_station_median, station_medians
+
+    stops = spark.createDataFrame(
+        [(1, "f", 9, 5, 1), (2, "f", 9, 5, 2), (3, "f", 9, 5, 3), (4, "f", 9, 5, 10), (5, "f", 9, 5, None),
+         (6, "f", 8, None, None), (7, "f", 5, 9, 4)],
+        "record_id long, source_file string, ptcar_no long, next_ptcar_id long, delay_arr int",
+    )
+    medians = {r.ptcar_no: r.median_delay_arr for r in station_medians(stops).collect()}
+    assert medians == {9: 2.5, 8: 0.0, 5: 4.0}
+    out = {r.record_id: r.median_delay_next_station for r in attach_next_station_median(stops, station_medians(stops)).collect()}
+    assert out[1] == 4.0 and out[6] is None and out[7] == 2.5
