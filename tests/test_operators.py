@@ -407,3 +407,15 @@ def test_station_medians_and_next_station_lookup(spark):
     assert medians == {9: 2.5, 8: 0.0, 5: 4.0}
     out = {r.record_id: r.median_delay_next_station for r in attach_next_station_median(stops, station_medians(stops)).collect()}
     assert out[1] == 4.0 and out[6] is None and out[7] == 2.5
+
+
+def test_examples_keep_input_feature_rows(spark):
+    stops = spark.createDataFrame(
+        [("f", 1, s, float(s * 10), float(s), float(-s)) for s in range(12)],
+        "source_file string, journey_id long, stop_number int, delay_arr double, a double, b double",
+    )
+    ex = journey_examples(stops, ["source_file", "journey_id"], feature_cols=["a", "b"]).first()
+    assert len(ex.inputs) == ex.cut and ex.inputs[0] == [0.0, -0.0]
+    assert ex.inputs[-1] == [float(ex.cut - 1), float(-(ex.cut - 1))]
+    assert ex.last_input_delay == float((ex.cut - 1) * 10)
+    assert len(ex.targets) == ex.n_stops - ex.cut - 1
