@@ -419,3 +419,22 @@ def test_examples_keep_input_feature_rows(spark):
     assert ex.inputs[-1] == [float(ex.cut - 1), float(-(ex.cut - 1))]
     assert ex.last_input_delay == float((ex.cut - 1) * 10)
     assert len(ex.targets) == ex.n_stops - ex.cut - 1
+
+
+def test_rollout_feeds_back_predictions_or_true_delays(spark):
+    from railpulse.operators.forecast import rollout
+
+    stops = spark.createDataFrame(
+        [("f", 1, s, s * 10, 2.0, 0.0, 11 - s) for s in range(12)],
+        "source_file string, journey_id long, current_stop_number int, arrival_delay_seconds int, "
+        "planned_time_to_next_stop double, median_delay_next_station double, remaining_stops int",
+    )
+    examples = spark.createDataFrame([("f", 1, 4)], "source_file string, journey_id long, cut int")
+    step = {"intercept": 1.0, "coefficients": [1.0, 0.0, 0.0, 0.0]}
+    free = sorted(rollout(examples, stops, step, teacher_forcing=0.0).collect(), key=lambda r: r.horizon)
+    # Start from stop 3's delay (30) and add 1 per step, feeding predictions back.
+    assert [r.predicted for r in free] == [31.0 + k for k in range(len(free))]
+    forced = sorted(rollout(examples, stops, step, teacher_forcing=1.0).collect(), key=lambda r: r.horizon)
+    assert forced[0].predicted == 31.0
+    assert [r.predicted for r in forced[1:]] == [r.actual + 1.0 for r in forced[:-1]]
+    assert all(r.teacher_forced for r in forced) and [r.stop_number for r in forced] == list(range(5, 12))
