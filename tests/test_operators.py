@@ -438,3 +438,14 @@ def test_rollout_feeds_back_predictions_or_true_delays(spark):
     assert forced[0].predicted == 31.0
     assert [r.predicted for r in forced[1:]] == [r.actual + 1.0 for r in forced[:-1]]
     assert all(r.teacher_forced for r in forced) and [r.stop_number for r in forced] == list(range(5, 12))
+
+
+def test_great_circle_distance(spark):
+    from railpulse.functions.geo import haversine_km
+
+    # One degree of latitude on a 6371 km sphere, and a point to itself.
+    r = spark.range(1).select(
+        haversine_km(F.lit(50.0), F.lit(4.0), F.lit(51.0), F.lit(4.0)).alias("deg"),
+        haversine_km(F.lit(50.0), F.lit(4.0), F.lit(50.0), F.lit(4.0)).alias("zero"),
+    ).first()
+    assert math.isclose(r.deg, 6371.0 * math.pi / 180, rel_tol=1e-12) and r.zero == 0.0
