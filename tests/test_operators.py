@@ -449,3 +449,18 @@ def test_great_circle_distance(spark):
         haversine_km(F.lit(50.0), F.lit(4.0), F.lit(50.0), F.lit(4.0)).alias("zero"),
     ).first()
     assert math.isclose(r.deg, 6371.0 * math.pi / 180, rel_tol=1e-12) and r.zero == 0.0
+
+
+def test_merging_updates_equals_one_pass_over_all_rows(spark):
+    from railpulse.operators.stations import merge_station_updates
+
+    schema = ("ptcar_id long, classification_en string, complete_name_in_dutch string, latitude double, "
+              "longitude double, file_order struct<file:string,row:bigint>")
+    old = spark.createDataFrame([(1, "Station", "A", 50.0, 4.0, ("a", 0)), (2, "Junction", "B", 51.0, 4.5, ("a", 1)),
+                                 (1, "Station", "A2", 50.1, 4.0, ("a", 2))], schema)
+    new = spark.createDataFrame([(2, None, "B new", None, 4.6, ("b", 0)), (3, "Stop", "C", 49.0, 5.0, ("b", 1))], schema)
+    step = merge_station_updates(current_stations(old), new)
+    once = current_stations(old.unionByName(new))
+    cols = ["ptcar_id", "classification_en", "complete_name_in_dutch", "latitude", "longitude"]
+    assert sorted(step.select(*cols).collect()) == sorted(once.select(*cols).collect())
+    assert {r.ptcar_id: r.complete_name_in_dutch for r in step.collect()} == {1: "A2", 2: "B new", 3: "C"}
