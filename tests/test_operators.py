@@ -464,3 +464,14 @@ def test_merging_updates_equals_one_pass_over_all_rows(spark):
     cols = ["ptcar_id", "classification_en", "complete_name_in_dutch", "latitude", "longitude"]
     assert sorted(step.select(*cols).collect()) == sorted(once.select(*cols).collect())
     assert {r.ptcar_id: r.complete_name_in_dutch for r in step.collect()} == {1: "A2", 2: "B new", 3: "C"}
+
+
+def test_registry_extends_after_its_highest_id(spark):
+    feed = feed_rows(spark, {9: straight_journey([4, 5]), 8: straight_journey([1, 2, 3]),
+                             7: straight_journey([6, 7])})
+    registry = spark.createDataFrame([(0, [1, 2, 3], "old"), (5, [9, 9], "old")], ROUTE_REGISTRY_SCHEMA)
+    out = {tuple(r.stop_sequence): (r.route_id, r.first_seen_batch)
+           for r in update_route_registry(registry, journey_table(sequence_stops(feed))).collect()}
+    # New routes follow train-number order within the day: train 7 first, then train 9.
+    assert out == {(1, 2, 3): (0, "old"), (9, 9): (5, "old"),
+                   (6, 7): (6, "punctuality_raw_2022_01"), (4, 5): (7, "punctuality_raw_2022_01")}
