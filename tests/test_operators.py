@@ -475,3 +475,13 @@ def test_registry_extends_after_its_highest_id(spark):
     # New routes follow train-number order within the day: train 7 first, then train 9.
     assert out == {(1, 2, 3): (0, "old"), (9, 9): (5, "old"),
                    (6, 7): (6, "punctuality_raw_2022_01"), (4, 5): (7, "punctuality_raw_2022_01")}
+
+
+def test_codes_are_per_file_in_code_point_order(spark):
+    df = spark.createDataFrame(
+        [(1, "f1", "a"), (2, "f1", "B"), (3, "f1", " a"), (4, "f2", "a"), (5, "f2", None)],
+        "id int, source_file string, v string",
+    )
+    coded, dictionaries = encode_categories(df, {"code": "v"}, ["source_file"])
+    assert {r.id: r.code for r in coded.collect()} == {1: 2, 2: 1, 3: 0, 4: 0, 5: -1}
+    assert dictionaries.count() == 4
