@@ -485,3 +485,14 @@ def test_codes_are_per_file_in_code_point_order(spark):
     coded, dictionaries = encode_categories(df, {"code": "v"}, ["source_file"])
     assert {r.id: r.code for r in coded.collect()} == {1: 2, 2: 1, 3: 0, 4: 0, 5: -1}
     assert dictionaries.count() == 4
+
+
+def test_late_delivered_journeys_months(spark, tmp_path):
+    from railpulse.plans.journeys import late_delivered_journeys
+
+    on_time = feed_rows(spark, {1: straight_journey([1, 2])}, source_file="punctuality_raw_2022_02", day="03FEB2022")
+    late = feed_rows(spark, {2: straight_journey([3, 4, 5])}, source_file="punctuality_raw_2022_02",
+                     day="28JAN2022", start_record=10)
+    (on_time.unionByName(late)).write.parquet(str(tmp_path / "stop_events.parquet"))
+    rows = late_delivered_journeys(spark, str(tmp_path)).collect()
+    assert [(r.train_no, r.service_month, r.months_late, r.stops) for r in rows] == [(2, "2022-01", 1, 3)]
