@@ -496,3 +496,16 @@ def test_late_delivered_journeys_months(spark, tmp_path):
     (on_time.unionByName(late)).write.parquet(str(tmp_path / "stop_events.parquet"))
     rows = late_delivered_journeys(spark, str(tmp_path)).collect()
     assert [(r.train_no, r.service_month, r.months_late, r.stops) for r in rows] == [(2, "2022-01", 1, 3)]
+
+
+def test_negative_leg_journeys_on_a_made_up_feed(spark, tmp_path):
+    from railpulse.plans.journeys import negative_leg_journeys
+
+    bad = straight_journey([1, 2, 3, 4])
+    # Stop 1 departs at 6:08 but stop 2 is planned at 6:05: a backwards leg from stop 1.
+    bad[1] = (2, "6:06:00", "6:08:00", 0)
+    bad[2] = (3, "6:05:00", "6:13:00", 0)
+    feed = feed_rows(spark, {1: straight_journey([1, 2, 3, 4]), 2: bad})
+    feed.write.parquet(str(tmp_path / "stop_events.parquet"))
+    rows = negative_leg_journeys(spark, str(tmp_path)).collect()
+    assert [(r.train_no, r.min_leg_min, r.bad_legs, r.first_bad_stop) for r in rows] == [(2, -3.0, 1, 1)]
