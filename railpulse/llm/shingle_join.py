@@ -191,7 +191,9 @@ def join_similar(documents: DataFrame, words_each: int = 3, percent: int = 90, k
 
     links = paired.groupBy("group", "i", "j").applyInPandas(multiply, "a long, b long")
     roots = connected(links).select(F.col("node").alias("name"), "root")
-    components = named.join(roots, "name", "left").select("set", F.coalesce("root", "name").alias("component"))
+    # Stored first, so that the last join can split the rows of a large group of copies among tasks.
+    components = materialize(named.join(roots, "name", "left").select(
+        "set", F.coalesce("root", "name").alias("component")), spark, "components")
     return measured.select("id", "size", "set").join(components, "set", "left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
