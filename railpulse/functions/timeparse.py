@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Day of one or two digits, three-letter month in any case, four-digit year.
 DATE_PATTERN = "dMMMyyyy"
+DATE_REGEX = r"^[0-9]{1,2}[A-Za-z]{3}[0-9]{4}$"
 # Hour of one or two digits, then two-digit minutes and seconds.
 TIME_REGEX = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 
@@ -23,7 +24,7 @@ def _col(c) -> Column:
 
 def parse_service_date(c) -> Column:
     """Service-day text as a date; null when unreadable."""
-    return F.try_to_date(_col(c), DATE_PATTERN)
+    return F.when(_col(c).rlike(DATE_REGEX), F.try_to_date(_col(c), DATE_PATTERN))
 
 
 def _clock_parts(c) -> tuple[Column, Column, Column, Column]:
@@ -70,7 +71,8 @@ def combine_date_time(date_text, time_text) -> Column:
     on readable text alone, so no session time zone enters the value.
     """
     text = F.concat(_col(date_text), F.lit(" "), _col(time_text))
-    readable = F.try_to_timestamp(text, F.lit(DATE_TIME_PATTERN)).isNotNull() & _col(time_text).rlike(TIME_REGEX)
+    readable = F.try_to_timestamp(text, F.lit(DATE_TIME_PATTERN)).isNotNull()
+    readable &= _col(date_text).rlike(DATE_REGEX) & _col(time_text).rlike(TIME_REGEX)
     return F.when(readable, F.to_timestamp_ntz(text, F.lit(DATE_TIME_PATTERN)))
 
 
@@ -115,3 +117,8 @@ def pad_to(array_col, length, value=0.0) -> Column:
     n = F.lit(length) if isinstance(length, int) else _col(length)
     missing = F.greatest(n - F.size(arr), F.lit(0))
     return F.concat(arr, F.array_repeat(F.lit(value).cast("float"), missing))
+
+
+def strip_space(c) -> Column:
+    """Text without the white space around it: spaces, tabs and line ends."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\x0b\x0c"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.functions.timeparse import strip_space
 from railpulse.operators.ranking import broadcast_small
 
 STATION_ATTRIBUTES = {
@@ -100,12 +101,12 @@ def station_name_mismatch(stops: DataFrame, stations_current: DataFrame) -> Data
     """
     feed = (
         stops.where(F.col("ptcar_lg_nm_nl").isNotNull())
-        .select("record_id", "ptcar_no", F.lower(F.trim("ptcar_lg_nm_nl")).alias("feed_name"))
+        .select("record_id", "ptcar_no", F.lower(strip_space("ptcar_lg_nm_nl")).alias("feed_name"))
     )
     dim = broadcast_small(
         stations_current.select(
             F.col("ptcar_id").alias("ptcar_no"),
-            F.lower(F.trim("complete_name_in_dutch")).alias("dimension_name"),
+            F.lower(strip_space("complete_name_in_dutch")).alias("dimension_name"),
         )
     )
     joined = feed.join(dim, "ptcar_no")

@@ -88,11 +88,16 @@ def fill_stop_times(df: DataFrame, arrival_col: str = "real_time_arr", departure
     the departure delay to ``fill_value``.  Rows with both times missing are
     returned separately as a quarantine.
     """
+    both_missing = F.col(arrival_col).isNull() & F.col(departure_col).isNull()
+    return cross_fill(df.where(~both_missing), arrival_col, departure_col, fill_value), df.where(both_missing)
+
+
+def cross_fill(df: DataFrame, arrival_col: str = "real_time_arr", departure_col: str = "real_time_dep",
+               fill_value: int | None = DEFAULT_FILL) -> DataFrame:
+    """The columns of ``fill_stop_times`` for every row; clock columns stay null where both times are missing."""
     arr = F.coalesce(F.col(arrival_col), F.col(departure_col))
     dep = F.coalesce(F.col(departure_col), F.col(arrival_col))
-    both_missing = F.col(arrival_col).isNull() & F.col(departure_col).isNull()
-    quarantine = df.where(both_missing)
-    kept = df.where(~both_missing).withColumns({
+    return df.withColumns({
         "arrival_hour": F.floor(arr / 60).cast("int"),
         "arrival_minute": F.pmod(arr, F.lit(60)).cast("int"),
         "departure_hour": F.floor(dep / 60).cast("int"),
@@ -102,14 +107,14 @@ def fill_stop_times(df: DataFrame, arrival_col: str = "real_time_arr", departure
             F.coalesce(F.col("delay_dep"), F.lit(fill_value)) if fill_value is not None else F.col("delay_dep")
         ).cast("int"),
     })
-    return kept, quarantine
 
 
 def build_training_rows(stage1: DataFrame, scope: list[str] | None = None,
-                        fill_value: int | None = DEFAULT_FILL) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """First-stage rows to the 34 training columns plus keys; returns (rows, quarantine, dictionaries).
+                        fill_value: int | None = DEFAULT_FILL) -> tuple[DataFrame, DataFrame]:
+    """First-stage rows to the 34 training columns plus keys; returns (rows, dictionaries).
 
-    Keys ``source_file`` and ``record_id`` are kept beside the 34 columns.
+    Journeys stay whole: a stop without real times keeps its row, with ``fill_value`` in its clock
+    columns, so stop numbers have no gaps.  Keys ``source_file`` and ``record_id`` are kept beside the 34 columns.
     """
     scope = scope or ["source_file"]
     coded, dictionaries = encode_categories(stage1, TRAINING_CATEGORIES, scope)
@@ -119,11 +124,10 @@ def build_training_rows(stage1: DataFrame, scope: list[str] | None = None,
         *TRAINING_CATEGORIES,
         "real_time_arr", "real_time_dep", "delay_arr", "delay_dep",
     )
-    kept, quarantine = fill_stop_times(renamed, fill_value=fill_value)
-    out = kept.select("source_file", "record_id", *TRAINING_COLUMNS).withColumns(
+    out = cross_fill(renamed, fill_value=fill_value).select("source_file", "record_id", *TRAINING_COLUMNS).withColumns(
         {c: F.col(c).cast("int") for c in INTEGER_CODES}
     )
     if fill_value is not None:
         numeric = [c for c in TRAINING_COLUMNS]
         out = out.fillna(fill_value, subset=numeric)
-    return out, quarantine, dictionaries
+    return out, dictionaries

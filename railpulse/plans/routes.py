@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,13 +47,18 @@ def extended_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_route_registry(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Store the registry, append every new stop sequence of the feed to it, and read it back.
 
-    Stored rows are never rewritten: new routes are appended as new files.
+    A folder without a registry starts with the given one.  Stored rows are never rewritten: new routes are appended as new files.
     """
     from railpulse.session import work_path
     from railpulse.sources.schemas import ROUTE_REGISTRY_SCHEMA
 
     registry_dir = registry_dir or work_path(spark, "route-registry")
-    common.route_registry(spark, data_dir).write.parquet(registry_dir)
+    try:
+        spark.read.parquet(registry_dir)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        common.route_registry(spark, data_dir).write.mode("append").parquet(registry_dir)
     stored = spark.read.schema(ROUTE_REGISTRY_SCHEMA).parquet(registry_dir)
     extended = update_registry_op(stored, _feed_journeys(spark, data_dir))
     new_routes = extended.join(stored.select("route_id"), "route_id", "left_anti")

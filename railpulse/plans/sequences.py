@@ -12,6 +12,7 @@ from railpulse.operators.journeys import JOURNEY_KEYS, number_journeys
 from railpulse.operators.metrics import regression_metrics
 from railpulse.operators.routes import route_stats, surviving_journeys
 from railpulse.operators.sequences import (
+    SPLITS,
     assign_splits,
     journey_examples,
     minmax_bounds,
@@ -79,8 +80,9 @@ def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = examples(spark, data_dir, stops).join(splits, EXAMPLE_KEYS).groupBy("split").agg(
         F.count(F.lit(1)).alias("examples"), F.sum(F.size("targets")).cast("bigint").alias("targets_total")
     )
-    return rows.join(ex, "split", "left").select(
-        "split", "rows", "journeys",
+    names = spark.createDataFrame([(name,) for name in SPLITS], "split string")
+    return names.join(rows, "split", "left").join(ex, "split", "left").select(
+        "split", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "journeys")),
         F.coalesce("examples", F.lit(0)).cast("bigint").alias("examples"),
         F.coalesce("targets_total", F.lit(0)).cast("bigint").alias("targets_total"),
     )

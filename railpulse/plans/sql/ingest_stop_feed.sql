@@ -10,8 +10,8 @@ WITH recs AS (
   FROM recs
 )
 SELECT source_file, record_id, train_no, ptcar_no AS ptcar_id, service_day, planned_arr, real_arr, planned_dep, real_dep,
-       delay_arr, delay_dep, trim(relation) AS relation, trim(train_serv) AS train_serv,
-       trim(relation_direction) AS relation_direction, trim(ptcar_lg_nm_nl) AS station_name
+       delay_arr, delay_dep, trim(relation, e' \t\n\r') AS relation, trim(train_serv, e' \t\n\r') AS train_serv,
+       trim(relation_direction, e' \t\n\r') AS relation_direction, trim(ptcar_lg_nm_nl, e' \t\n\r') AS station_name
 FROM t
 WHERE service_day IS NOT NULL
   AND (planned_date_arr IS NULL OR try_strptime(planned_date_arr, '%d%b%Y') IS NOT NULL)

@@ -187,7 +187,7 @@ def process_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table(spark: SparkSession, data_dir: str, stage1: DataFrame | None = None) -> DataFrame:
     """The 34 training columns with ``source_file`` and ``record_id`` keys."""
     stage1 = stage_one_table(spark, data_dir) if stage1 is None else stage1
-    rows, _, _ = build_training_rows(stage1)
+    rows, _ = build_training_rows(stage1)
     return rows
 
 

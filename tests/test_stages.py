@@ -10,7 +10,10 @@ def test_first_stage_columns_and_rows(spark, sf0001):
     out = stages.process_raw_batches(spark, sf0001)
     assert out.columns == stages.STAGE_ONE_COLUMNS and len(out.columns) == 71
     assert out.count() == routes.remove_invalid_routes(spark, sf0001).count()
-    assert out.where(F.col("remaining_stops") + F.col("stop_number") + 1 <= 0).count() == 0
+    ends = out.groupBy("source_file", "journey_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("stop_number").alias("first"), F.max("stop_number").alias("last"),
+        F.min("remaining_stops").alias("rest"))
+    assert ends.where("first != 0 OR last != n - 1 OR rest != 0").count() == 0
 
 
 def test_training_table_round_trip_is_numeric_and_complete(spark, sf0001):
@@ -39,3 +42,22 @@ def test_tuning_keeps_one_best_trial(spark, sf0001):
     best = [r for r in rows if r.is_best]
     assert len(best) == 1 and best[0].val_loss == min(r.val_loss for r in rows)
     assert all(r.settings.split(";") == sorted(r.settings.split(";")) for r in rows)
+
+
+def test_training_table_keeps_whole_journeys(spark, sf0001):
+    rows = stages.training_table(spark, sf0001)
+    assert rows.count() == routes.remove_invalid_routes(spark, sf0001).count()
+    assert rows.where("arrival_hour = -1").count() > 0  # stops without real times stay
+
+
+def test_exported_predictions_have_no_gaps_in_their_horizons(spark, sf0001):
+    out = forecast.export_test_predictions(spark, sf0001)
+    per_example = out.groupBy("source_file", "journey_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("horizon").alias("first"), F.max("horizon").alias("last"))
+    assert per_example.count() > 0 and per_example.where("first != 1 OR last != n").count() == 0
+
+
+def test_registry_can_be_extended_again(spark, sf0001, tmp_path):
+    stored = str(tmp_path / "registry")
+    once = routes.update_route_registry(spark, sf0001, stored).count()
+    assert routes.update_route_registry(spark, sf0001, stored).count() == once
