@@ -21,7 +21,7 @@ from railpulse.session import materialize
 from railpulse.sources.readers import read_table, table_path
 
 MAX_TRAINING_DOCUMENTS = 10_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 STEM_LETTERS = 5
 # Letters that a character may stand for.
 LOOK_ALIKES = {

@@ -29,7 +29,7 @@ from railpulse.sources.readers import read_table, table_path
 
 NO_RANK = 1 << 30
 LONG_WORD = 100
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 ROWS_PER_BATCH = 500
 # Unicode white space; str.split() would also split at the control characters 1C to 1F.
 WHITE_SPACE = re.compile("[\\s--[\x1c-\x1f]]+", re.V1)
