@@ -140,3 +140,27 @@ def delay_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("stops"), F.avg("delay_arr").alias("avg_delay_arr"))
     )
+
+
+def delay_propagation_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much arrival delay is still there at departure, per station and planned hour of day.
+
+    Only calls with both delays count.  ``carried_share`` is the part of late arrivals' delay that they
+    depart with; a train never carries over less than nothing or more than it arrived with.
+    """
+    secs = F.coalesce(clock_seconds("planned_time_dep"), clock_seconds("planned_time_arr"))
+    arrival, departure = F.col("delay_arr"), F.col("delay_dep")
+    late = arrival > 0
+    carried = F.when(late, F.least(F.greatest(departure, F.lit(0)), arrival))
+    return (
+        common.records(spark, data_dir)
+        .withColumn("hour", F.floor(secs / 3600).cast("int"))
+        .where(F.col("hour").isNotNull() & arrival.isNotNull() & departure.isNotNull())
+        .groupBy("ptcar_no", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("stops"),
+            F.avg(departure - arrival).alias("avg_change_s"),
+            F.count_if(late).alias("late_stops"),
+            (F.sum(carried) / F.sum(F.when(late, arrival))).alias("carried_share"),
+        )
+    )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railpulse.functions.timeparse import parse_service_date, year_month
 from railpulse.operators.journeys import JOURNEY_KEYS, journey_table, sequence_stops
 from railpulse.operators.routes import (
     route_catalog as route_catalog_op,
@@ -107,3 +108,26 @@ def valid_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("planned_leg_min").alias("avg_planned_min"),
         F.max("median_delay_next_station").alias("median_delay_ahead"),
     )
+
+
+def route_punctuality_ranking(spark: SparkSession, data_dir: str, threshold_s: int = 360,
+                              min_journeys: int = 5) -> DataFrame:
+    """Routes of each service month ranked by their share of final arrivals under ``threshold_s`` seconds late.
+
+    Routes with fewer than ``min_journeys`` measured journeys in a month are left out; equal shares
+    have one rank.  Ranks come from the number of routes at each share, so no task sees all routes.
+    """
+    seq = sequence_stops(common.feed(spark, data_dir), next_cols={})
+    last_delay = F.max(F.when(F.col("remaining_stops") == 0, F.col("delay_arr")))
+    journeys = journey_table(seq, extra_aggs={"final_delay": last_delay}).withColumn(
+        "month", year_month(parse_service_date("datdep"))
+    ).where("final_delay IS NOT NULL AND month IS NOT NULL")
+    shares = materialize(journeys.groupBy("month", "stop_sequence").agg(
+        F.count(F.lit(1)).alias("journeys"), F.count_if(F.col("final_delay") < threshold_s).alias("on_time")
+    ).where(F.col("journeys") >= min_journeys).withColumn(
+        "punctuality", F.lit(100.0) * F.col("on_time") / F.col("journeys")), spark, "route-punctuality")
+    better = Window.partitionBy("month").orderBy(F.desc("punctuality")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = shares.groupBy("month", "punctuality").agg(F.count(F.lit(1)).alias("routes")).select(
+        "month", "punctuality", (F.coalesce(F.sum("routes").over(better), F.lit(0)) + 1).cast("int").alias("rank"))
+    return shares.join(ranks, ["month", "punctuality"]).select(
+        "month", "rank", "stop_sequence", "journeys", "on_time", "punctuality")
