@@ -109,6 +109,28 @@ def journey_table(seq: DataFrame, keys: list[str] | None = None,
     return out.withColumns(cols).drop("_stops")
 
 
+def summarize_journeys(seq: DataFrame) -> DataFrame:
+    """One row per journey: ends, stop count, planned duration, final and worst arrival delay.
+
+    Expects the columns of ``sequence_stops`` and the planned timestamps.
+    """
+    last = F.col("remaining_stops") == 0
+    first = F.col("stop_number") == 0
+    j = seq.groupBy(*JOURNEY_KEYS).agg(
+        F.max(F.when(first, F.col("ptcar_no"))).alias("first_ptcar"),
+        F.max(F.when(last, F.col("ptcar_no"))).alias("last_ptcar"),
+        F.count(F.lit(1)).cast("int").alias("stops"),
+        F.max(F.when(first, F.col("planned_dep"))).alias("_start"),
+        F.max(F.when(last, F.col("planned_arr"))).alias("_end"),
+        F.max(F.when(last, F.col("delay_arr"))).alias("final_delay_arr"),
+        F.max("delay_arr").alias("max_delay_arr"),
+    )
+    return j.withColumn("planned_minutes", minutes_between("_start", "_end")).select(
+        *JOURNEY_KEYS, "first_ptcar", "last_ptcar", "stops", "planned_minutes",
+        "final_delay_arr", "max_delay_arr",
+    )
+
+
 def number_journeys(journeys: DataFrame, batch_col: str = "source_file") -> DataFrame:
     """Add ``journey_id``: dense and 0-based within a batch, by service day then train number.
 

@@ -65,13 +65,11 @@ def surviving_journeys(journeys: DataFrame, stats: DataFrame, batch_col: str = "
     return journeys.join(bad, [batch_col, "stop_sequence"], "left_anti")
 
 
-def update_route_registry(registry: DataFrame, journeys: DataFrame,
-                          batch_col: str = "source_file") -> DataFrame:
-    """Append every stop sequence not yet registered, numbered in first-seen order.
+def new_routes(registry: DataFrame, journeys: DataFrame, batch_col: str = "source_file") -> DataFrame:
+    """Every stop sequence not yet registered, numbered in first-seen order.
 
     A new route's first journey is the smallest (batch, service day, train
-    number).  New ids continue after the registry's maximum; registered rows
-    come back unchanged, so a second run over the same feed adds nothing.
+    number).  Ids continue after the registry's maximum.
     """
     j = journeys
     if "service_day" not in j.columns:
@@ -95,12 +93,18 @@ def update_route_registry(registry: DataFrame, journeys: DataFrame,
         order_cols=["_train", "_datdep"],
         out="_pos",
     )
-    added = numbered.drop("_block").select(
+    return numbered.select(
         (next_id + F.col("_pos")).cast("bigint").alias("route_id"),
         "stop_sequence",
         "first_seen_batch",
     )
-    return registry.select("route_id", "stop_sequence", "first_seen_batch").unionByName(added)
+
+
+def update_route_registry(registry: DataFrame, journeys: DataFrame,
+                          batch_col: str = "source_file") -> DataFrame:
+    """The registry with its new routes; a second run over the same feed adds nothing."""
+    return registry.select("route_id", "stop_sequence", "first_seen_batch").unionByName(
+        new_routes(registry, journeys, batch_col))
 
 
 def route_catalog(registry: DataFrame, journeys: DataFrame, relations: DataFrame,

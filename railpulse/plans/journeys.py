@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.timeparse import (
     clock_minutes,
-    minutes_between,
     parse_service_date,
     weekday_name,
     year_month,
@@ -19,6 +18,7 @@ from railpulse.operators.journeys import (
     number_journeys as number_journeys_op,
     route_strings,
     sequence_stops as sequence_stops_op,
+    summarize_journeys,
 )
 from railpulse.plans import common
 from railpulse.session import materialize
@@ -112,22 +112,7 @@ def encode_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def journey_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    seq = common.sequenced(spark, data_dir, legs=False)
-    last = F.col("remaining_stops") == 0
-    first = F.col("stop_number") == 0
-    j = seq.groupBy(*JOURNEY_KEYS).agg(
-        F.max(F.when(first, F.col("ptcar_no"))).alias("first_ptcar"),
-        F.max(F.when(last, F.col("ptcar_no"))).alias("last_ptcar"),
-        F.count(F.lit(1)).cast("int").alias("stops"),
-        F.max(F.when(first, F.col("planned_dep"))).alias("_start"),
-        F.max(F.when(last, F.col("planned_arr"))).alias("_end"),
-        F.max(F.when(last, F.col("delay_arr"))).alias("final_delay_arr"),
-        F.max("delay_arr").alias("max_delay_arr"),
-    )
-    return j.withColumn("planned_minutes", minutes_between("_start", "_end")).select(
-        *JOURNEY_KEYS, "first_ptcar", "last_ptcar", "stops", "planned_minutes",
-        "final_delay_arr", "max_delay_arr",
-    )
+    return summarize_journeys(common.sequenced(spark, data_dir, legs=False))
 
 
 def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from railpulse.functions.timeparse import parse_service_date, year_month
 from railpulse.operators.journeys import JOURNEY_KEYS, journey_table, sequence_stops
 from railpulse.operators.routes import (
+    new_routes,
     route_catalog as route_catalog_op,
     route_stats as route_stats_op,
     route_variants_by_relation as route_variants_op,
@@ -61,9 +62,7 @@ def update_route_registry(spark: SparkSession, data_dir: str, registry_dir: str
             raise
         common.route_registry(spark, data_dir).write.mode("append").parquet(registry_dir)
     stored = spark.read.schema(ROUTE_REGISTRY_SCHEMA).parquet(registry_dir)
-    extended = update_registry_op(stored, _feed_journeys(spark, data_dir))
-    new_routes = extended.join(stored.select("route_id"), "route_id", "left_anti")
-    new_routes.write.mode("append").parquet(registry_dir)
+    new_routes(stored, _feed_journeys(spark, data_dir)).write.mode("append").parquet(registry_dir)
     return spark.read.schema(ROUTE_REGISTRY_SCHEMA).parquet(registry_dir)
 
 
