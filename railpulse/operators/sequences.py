@@ -17,7 +17,8 @@ from railpulse.operators.ranking import broadcast_small, two_phase_index
 SPLITS = ("train", "validation", "test")
 # Leading hash bits used as rank buckets: 2**12 buckets of the 60-bit hash.
 _BUCKET_SHIFT = 2**48
-SPLITS = ("train", "validation", "test")
+# Journey numbers per ranking bucket of one feed file.
+JOURNEY_BLOCK = 100_000
 # A journey needs this many stops to give an example.
 MIN_SEQUENCE_STOPS = 10
 # Inputs have at least this many stops, targets at least this many.
@@ -137,7 +138,7 @@ def padded_batches(examples: DataFrame, key_cols: list[str], seed: int = 42, bat
     """Batch number, order inside the batch, padded sizes and target mask of each example.
 
     Positions follow a seeded shuffle for ``shuffled_splits`` and key order
-    otherwise.  Inside a batch the longest input comes first; ties put the
+    otherwise, ranked in blocks of the last key column, which must be a number.  Inside a batch the longest input comes first; ties put the
     later position first.
     """
     ex = examples.withColumn("n_targets", F.size("targets"))
@@ -145,9 +146,10 @@ def padded_batches(examples: DataFrame, key_cols: list[str], seed: int = 42, bat
         ex.where(F.col("split").isin(list(shuffled_splits))), key_cols, seed, "batch", ["split"]
     )
     ordered = two_phase_index(
-        ex.where(~F.col("split").isin(list(shuffled_splits))),
-        ["split"], key_cols[:1], key_cols[1:], out="position",
-    )
+        ex.where(~F.col("split").isin(list(shuffled_splits)))
+        .withColumn("_block", F.floor(F.col(key_cols[-1]) / JOURNEY_BLOCK)),
+        ["split"], [*key_cols[:-1], "_block"], key_cols[-1:], out="position",
+    ).drop("_block")
     positioned = shuffled.unionByName(ordered)
     positioned = positioned.withColumn("batch_no", F.floor(F.col("position") / batch_size).cast("bigint"))
     in_batch = Window.partitionBy("split", "batch_no")

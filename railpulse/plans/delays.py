@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railpulse.functions.timeparse import clock_seconds, minutes_between, parse_service_date, year_month
 from railpulse.operators.delays import on_time_share, precipitation_band, temperature_band
 from railpulse.operators.journeys import with_stop_times
+from railpulse.operators.weather import DEFAULT_END, DEFAULT_START
 from railpulse.plans import common
 
 # Relative accuracy of the approximate percentiles: 1 / accuracy of the group size.
@@ -129,11 +130,15 @@ def distinct_trains_by_station(spark: SparkSession, data_dir: str, lg_k: int = H
     )
 
 
-def delay_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average arrival delay by precipitation and temperature band at the stop's station and hour."""
+def delay_by_weather_band(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                          end: str = DEFAULT_END) -> DataFrame:
+    """Average arrival delay by precipitation and temperature band at the stop's station and hour.
+
+    Stops outside the hours from ``start`` to ``end`` count as stops without weather.
+    """
     from railpulse.plans.weather import stops_with_weather
 
-    stops = stops_with_weather(spark, data_dir).where(F.col("delay_arr").isNotNull())
+    stops = stops_with_weather(spark, data_dir, start=start, end=end).where(F.col("delay_arr").isNotNull())
     return (
         stops.groupBy(
             precipitation_band("prcp").alias("prcp_band"), temperature_band("temp").alias("temp_band")

@@ -59,9 +59,10 @@ def stops_with_weather(spark: SparkSession, data_dir: str, stops: DataFrame | No
     )
 
 
-def join_weather_to_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_weather_to_stops(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                          end: str = DEFAULT_END) -> DataFrame:
     """Filled weather at each stop's station and hour, and at the next station's planned arrival hour."""
-    return stops_with_weather(spark, data_dir).select(
+    return stops_with_weather(spark, data_dir, start=start, end=end).select(
         "record_id", *WEATHER_MEASURES, *[f"{m}_next" for m in WEATHER_MEASURES]
     )
 

@@ -169,6 +169,14 @@ def test_batches_longest_input_first(spark):
     assert {r.padded_input for r in out} == {5} and out[2].target_mask == [True] * 5 + [False]
 
 
+def test_batch_positions_follow_key_order_across_blocks(spark):
+    numbers = [0, 99_999, 100_000, 250_000, 1_000_000]
+    ex = spark.createDataFrame([(f, n, "test", 3, [1.0] * 5) for f in "ba" for n in numbers],
+                               "source_file string, journey_id long, split string, input_stops int, targets array<float>")
+    out = padded_batches(ex.repartition(4), ["source_file", "journey_id"], batch_size=1).orderBy("batch_no").collect()
+    assert [(r.source_file, r.journey_id) for r in out] == [(f, n) for f in "ab" for n in numbers]
+
+
 def test_metrics_hand_computed(spark):
     rows = spark.createDataFrame([("t", 20.0, 25.0), ("t", 30.0, 25.0), ("c", 5.0, 4.0), ("c", 5.0, 6.0)],
                                  "split string, actual double, predicted double")
