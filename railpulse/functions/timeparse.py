@@ -112,11 +112,12 @@ def batch_name(path_col, replace: dict[str, str] | None = None) -> Column:
 
 
 def pad_to(array_col, length, value=0.0) -> Column:
-    """Right-pad an array with ``value`` up to ``length`` elements (never truncates)."""
+    """Right-pad an array with ``value``, a number or a column, up to ``length`` elements (never truncates)."""
     arr = _col(array_col)
     n = F.lit(length) if isinstance(length, int) else _col(length)
     missing = F.greatest(n - F.size(arr), F.lit(0))
-    return F.concat(arr, F.array_repeat(F.lit(value).cast("float"), missing))
+    filler = value if isinstance(value, Column) else F.lit(value).cast("float")
+    return F.concat(arr, F.array_repeat(filler, missing))
 
 
 def strip_space(c) -> Column:

@@ -40,12 +40,13 @@ def weighted_epoch_metrics(batch_metrics: DataFrame, group_cols: list[str], size
     ])
 
 
-def check_same_shape(rows: DataFrame, actual_len: str, predicted_len: str) -> DataFrame:
-    """Fail the job when an example's actual and predicted sequences differ in length."""
-    return rows.withColumn(
-        "_shape_ok",
-        F.assert_true(F.col(actual_len) == F.col(predicted_len), F.lit("actual and predicted lengths differ")),
-    ).drop("_shape_ok")
+def paired_values(rows: DataFrame, keep: list[str], actual: str = "actual", predicted: str = "predicted") -> DataFrame:
+    """One row per position of two arrays; the job fails when an example's arrays differ in length."""
+    same = F.size(actual) == F.size(predicted)
+    # A filter, because an unused column would be pruned together with its check.
+    checked = rows.where(F.assert_true(same, F.lit("actual and predicted lengths differ")).isNull())
+    pairs = F.explode(F.arrays_zip(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")))
+    return checked.select(*keep, pairs.alias("_pair")).select(*keep, "_pair.actual", "_pair.predicted")
 
 
 def padded_batch_metrics(rows: DataFrame, group_cols: list[str], batch_cols: list[str],

@@ -7,6 +7,9 @@ two-phase index instead of a single-task window.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,8 +141,9 @@ def padded_batches(examples: DataFrame, key_cols: list[str], seed: int = 42, bat
     """Batch number, order inside the batch, padded sizes and target mask of each example.
 
     Positions follow a seeded shuffle for ``shuffled_splits`` and key order
-    otherwise, ranked in blocks of the last key column, which must be a number.  Inside a batch the longest input comes first; ties put the
-    later position first.
+    otherwise, ranked in blocks of the last key column, which must be a number.
+    Inside a batch the longest input comes first; ties put the later position
+    first.  Feature rows in ``inputs`` are padded with rows of zeros.
     """
     ex = examples.withColumn("n_targets", F.size("targets"))
     shuffled = seeded_rank(
@@ -162,7 +166,29 @@ def padded_batches(examples: DataFrame, key_cols: list[str], seed: int = 42, bat
     mask = F.transform(
         F.array_repeat(F.lit(0), F.col("padded_target")), lambda _, i: i < F.col("n_targets")
     )
-    return out.withColumns({
-        "target_mask": mask,
-        "padded_targets": pad_to("targets", F.col("padded_target")),
-    })
+    padded = {"target_mask": mask, "padded_targets": pad_to("targets", F.col("padded_target"))}
+    if "inputs" in examples.columns:
+        zeros = F.transform(F.element_at("inputs", 1), lambda _: F.lit(0.0).cast("float"))
+        padded["padded_inputs"] = pad_to("inputs", F.col("padded_input"), zeros)
+    return out.withColumns(padded)
+
+
+def check_feature_text(stops: DataFrame, examples: DataFrame, key_cols: list[str], feature_cols: list[str],
+                       order_col: str = "stop_number") -> DataFrame:
+    """Which examples have input features, given as text, that will not convert to numbers.
+
+    One row per example: ``valid``, the number of ``bad_values`` in the stops
+    before its cut, and the first bad column in the order of ``feature_cols``.
+    Missing values are not errors.
+    """
+    inputs = stops.join(examples.select(*key_cols, "cut"), key_cols).where(F.col(order_col) < F.col("cut"))
+    fails = [(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()).cast("int") for c in feature_cols]
+    places = [F.when(bad == 1, F.lit(i)) for i, bad in enumerate(fails)]
+    report = inputs.groupBy(*key_cols).agg(
+        F.sum(reduce(add, fails)).cast("int").alias("_bad"), F.min(F.coalesce(*places)).alias("_first")
+    )
+    bad = F.coalesce("_bad", F.lit(0))
+    return examples.select(*key_cols).join(report, key_cols, "left").select(
+        *key_cols, (bad == 0).alias("valid"), bad.alias("bad_values"),
+        F.get(F.array(*map(F.lit, feature_cols)), "_first").alias("first_bad_column"),
+    )

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators.journeys import JOURNEY_KEYS, number_journeys
-from railpulse.operators.metrics import regression_metrics
+from railpulse.operators.metrics import padded_batch_metrics, paired_values, regression_metrics
 from railpulse.operators.routes import route_stats, surviving_journeys
 from railpulse.operators.sequences import (
     SPLITS,
     assign_splits,
+    check_feature_text,
     journey_examples,
     minmax_bounds,
     padded_batches,
     scale_long,
+    scale_wide,
 )
-from railpulse.operators.training import FEATURE_COLUMNS, SCALED_COLUMNS
+from railpulse.operators.training import FEATURE_COLUMNS, SCALED_COLUMNS, TARGET_COLUMN
 from railpulse.plans import common
 from railpulse.session import materialize, work_path
 
@@ -117,35 +118,14 @@ def quarantine_bad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     the way a later job receives it; every feature value is then converted.
     """
     from railpulse.plans.stages import build_training_table, read_training_csv
-    from railpulse.session import work_path
 
     out_dir = work_path(spark, "training-text")
     build_training_table(spark, data_dir, out_dir)
-    text = read_training_csv(spark, out_dir, as_text=True)
-    stops = text.withColumn("stop_number", F.col("current_stop_number").try_cast("int")).withColumn(
-        "journey_id", F.col("journey_id").try_cast("bigint")
-    )
-    ex = examples(spark, data_dir).select(*EXAMPLE_KEYS, "cut")
-    inputs = stops.join(ex, EXAMPLE_KEYS).where(F.col("stop_number") < F.col("cut"))
-    fails = [
-        (F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()).cast("int") for c in FEATURE_COLUMNS
-    ]
-    first_bad = F.array_position(F.array(*[f == 1 for f in fails]), True)
-    per_row = inputs.select(
-        *EXAMPLE_KEYS,
-        reduce(lambda a, b: a + b, fails).alias("_bad"),
-        F.when(first_bad > 0, first_bad).alias("_first"),
-    )
-    names = F.array(*[F.lit(c) for c in FEATURE_COLUMNS])
-    report = per_row.groupBy(*EXAMPLE_KEYS).agg(
-        F.sum("_bad").cast("int").alias("bad_values"), F.min("_first").alias("_first")
-    )
-    checked = ex.join(report, EXAMPLE_KEYS, "left").select(
-        *EXAMPLE_KEYS,
-        (F.coalesce("bad_values", F.lit(0)) == 0).alias("valid"),
-        F.coalesce("bad_values", F.lit(0)).cast("int").alias("bad_values"),
-        F.when(F.col("_first").isNotNull(), F.element_at(names, F.col("_first").cast("int"))).alias("first_bad_column"),
-    )
+    stops = read_training_csv(spark, out_dir, as_text=True).withColumns({
+        "stop_number": F.col("current_stop_number").try_cast("int"),
+        "journey_id": F.col("journey_id").try_cast("bigint"),
+    })
+    checked = check_feature_text(stops, examples(spark, data_dir), EXAMPLE_KEYS, FEATURE_COLUMNS)
     checked = materialize(checked, spark, "sequence-check")
     quarantine = checked.where(~F.col("valid"))
     quarantine.write.parquet(work_path(spark, "sequence-quarantine"))
@@ -163,6 +143,37 @@ def assign_padded_batches(spark: SparkSession, data_dir: str, batch_size: int =
     )
 
 
+def padded_training_batches(spark: SparkSession, data_dir: str, batch_size: int = 256) -> DataFrame:
+    """Examples as a sequence model reads them, in batches.
+
+    Each row has the scaled feature rows of its input stops and its target
+    delays, both filled with zeros to the longest of the batch, and the lengths
+    before filling.
+    """
+    rows = materialize(_training_rows_with_splits(spark, data_dir), spark, "training-rows")
+    stops = scale_wide(rows, minmax_bounds(rows.where(F.col("split") == "train"), SCALED_COLUMNS), SCALED_COLUMNS)
+    found = journey_examples(stops, EXAMPLE_KEYS, SEED, TARGET_COLUMN, "current_stop_number", FEATURE_COLUMNS)
+    found = found.join(rows.select(*EXAMPLE_KEYS, "split").distinct(), EXAMPLE_KEYS)
+    return padded_batches(found, EXAMPLE_KEYS, SEED, batch_size).select(
+        *EXAMPLE_KEYS, "split", "batch_no", "order_in_batch", "input_stops", F.col("n_targets").alias("target_stops"),
+        F.col("padded_inputs").alias("inputs"), F.col("padded_targets").alias("targets"),
+    )
+
+
+def forecast_metrics_by_batch(spark: SparkSession, data_dir: str, batch_size: int = 256) -> DataFrame:
+    """Errors of carrying the last delay forward as a training loop reports them.
+
+    Each batch is measured on its own; a split's figures are the means over its
+    batches, weighted by their examples.  They compare with a model's training log.
+    """
+    stops = materialize(valid_stops_with_ids(spark, data_dir), spark, "valid-stops")
+    ex = examples(spark, data_dir, stops).join(journey_splits(spark, data_dir, stops), EXAMPLE_KEYS)
+    forecasts = padded_batches(ex, EXAMPLE_KEYS, SEED, batch_size).withColumn(
+        "forecast", F.array_repeat("last_input_delay", F.size("targets")))
+    values = paired_values(forecasts, [*EXAMPLE_KEYS, "split", "batch_no"], "targets", "forecast")
+    return padded_batch_metrics(values, ["split"], ["batch_no"])
+
+
 def persistence_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, MSE, RMSE and R2 per split of carrying the last observed arrival delay forward."""
     stops = materialize(valid_stops_with_ids(spark, data_dir), spark, "valid-stops")
