@@ -1,7 +1,8 @@
 """Shared building blocks of the query plans.
 
 Every query takes the folder that holds the tables (``<name>.parquet``) and
-builds one lazy plan over them.
+builds a plan over them. Only the journey table, which route validation reads
+several times, is written on the way.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from railpulse.operators.journeys import (
 )
 from railpulse.operators.routes import journey_validity, route_stats, surviving_journeys
 from railpulse.operators.stations import add_station_attributes, current_stations
+from railpulse.session import materialize
 from railpulse.sources.readers import (
     read_monthly_punctuality,
     read_route_registry,
@@ -81,9 +83,14 @@ def journeys_with_validity(seq_enriched: DataFrame) -> DataFrame:
     return journey_table(seq_enriched, extra_aggs=journey_validity(seq_enriched))
 
 
+def stored_journeys(seq_enriched: DataFrame) -> DataFrame:
+    """The journey table, written once for numbering, route statistics and the join back to the stops."""
+    return materialize(journeys_with_validity(seq_enriched), name="journeys")
+
+
 def valid_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched stop rows of journeys whose route is valid in their batch."""
     seq = enriched(spark, data_dir)
-    journeys = journeys_with_validity(seq)
+    journeys = stored_journeys(seq)
     keep = surviving_journeys(journeys, route_stats(journeys)).select(*JOURNEY_KEYS)
     return seq.join(keep, JOURNEY_KEYS, "left_semi")

@@ -32,7 +32,7 @@ SEED = 42
 def surviving_journey_ids(spark: SparkSession, data_dir: str, seq: DataFrame | None = None) -> DataFrame:
     """Journey-level table of valid-route journeys with their per-file number over all journeys."""
     seq = common.enriched(spark, data_dir) if seq is None else seq
-    journeys = number_journeys(common.journeys_with_validity(seq))
+    journeys = number_journeys(common.stored_journeys(seq))
     return surviving_journeys(journeys, route_stats(journeys)).select(*JOURNEY_KEYS, "journey_id")
 
 
