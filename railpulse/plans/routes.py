@@ -13,7 +13,6 @@ from railpulse.operators.routes import (
     route_catalog as route_catalog_op,
     route_stats as route_stats_op,
     route_variants_by_relation as route_variants_op,
-    surviving_journeys,
     update_route_registry as update_registry_op,
 )
 from railpulse.plans import common
@@ -83,12 +82,6 @@ def route_variants_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_variants_op(journeys).select("relation", "journeys", "routes", "top_share")
 
 
-def surviving_journey_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    seq = common.enriched(spark, data_dir)
-    journeys = common.journeys_with_validity(seq)
-    return surviving_journeys(journeys, route_stats_op(journeys))
-
-
 def valid_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and consecutive station pair of valid routes: legs run, mean planned minutes, median delay ahead."""
     from railpulse.operators.delays import attach_next_station_median, station_medians
