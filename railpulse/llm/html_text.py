@@ -1,7 +1,7 @@
 """Main text of web pages by scoring the tree of their elements.
 
-Boilerplate elements are cut out first, by tag and by the words of their class and id. Each paragraph
-then passes points for its length and commas to the elements around it, less the further away they
+Boilerplate elements are cut out first, by tag and by the words of their class and id, unless they
+wrap the article itself; then only the boilerplate inside them goes. Each paragraph then passes points for its length and commas to the elements around it, less the further away they
 are. An element's points are discounted by the share of its text that lies in links. The best
 container is kept whole, with those siblings that read like more of it.
 """
@@ -9,7 +9,11 @@ container is kept whole, with those siblings that read like more of it.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from heapq import heappop, heappush
 from html import unescape
+from itertools import count
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +29,11 @@ HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|
 # Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe template xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CUT = frozenset("nav header footer aside form button select option dialog menu svg canvas object audio video head "
+CUT = frozenset("button select option svg canvas object audio video head "
                 "script style textarea title noscript iframe template xmp".split())
+HEAD_ONLY = frozenset("base link meta script style title noscript template".split())
+# Elements that are boilerplate unless they hold the article.
+SECTIONS = frozenset("nav header footer aside dialog menu".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 # Words of a class, id or role that name boilerplate.
@@ -35,33 +42,45 @@ BOILERPLATE = frozenset("""ad ads adv advert adverts advertisement advertising s
     paywall sidebar aside rail widget widgets nav navbar navigation menu breadcrumb breadcrumbs pagination pager header
     masthead topbar footer bottom copyright comment comments commentlist disqus respond reply replies discussion related
     recommended recommendations share sharing social toolbar login search form contentinfo complementary""".split())
+# Those that name a kind of text; the others also tell how a page around an article is laid out.
+TEXTS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsors promo promotion cookie cookies
+    consent gdpr copyright comment comments commentlist disqus respond reply replies discussion related recommended
+    recommendations""".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 ARTICLE = frozenset(("article", "main"))
 # Points that reach the parent, grandparent and so on; a sibling needs this share of the best points.
 FADE, SIBLING_SHARE = 0.5, 0.2
+# A marked article counts as the page's own from this share of the prose outside it; teasers are shorter.
+ARTICLE_SHARE = 0.2
+
+
+# How sure it is that an element is boilerplate: by a word of layouts, by its tag or a word for texts, as it is hidden.
+LAYOUT, SECTION, UNSEEN = 1, 2, 3
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "cut", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "content", "cut", "doubt", "marked", "prose", "article", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, cut: bool = False):
-        self.tag, self.parent, self.cut = tag, parent, cut
+    def __init__(self, tag: str, parent: Element | None, cut: bool = False, doubt: int = 0, marked: bool = False):
+        self.tag, self.parent, self.cut, self.doubt, self.marked = tag, parent, cut, doubt, marked
         self.content: list[Element | str] = []
-        self.points = 0.0
+        self.prose = self.article = self.points = 0.0
         self.chars = self.linked = 0
 
 
-def is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in CUT:
-        return True
-    if not attributes or tag in ("html", "body", *ARTICLE):
-        return False
-    names = " ".join(next(filter(None, found), "") for found in NAMED.findall(attributes))
-    return any(w.lower() in BOILERPLATE for w in WORDS.findall(names)) or bool(HIDDEN.search(attributes))
+def judge(tag: str, attributes: str) -> tuple[int, bool]:
+    """How sure it is that an element is boilerplate, and whether it is marked as an article."""
+    names = " ".join(next(filter(None, found), "") for found in NAMED.findall(attributes)) if attributes else ""
+    words = BOILERPLATE.intersection(w.lower() for w in WORDS.findall(names))
+    if tag in ("html", "body", *ARTICLE):
+        return 0, tag == "main" or tag == "article" and not words
+    if attributes and HIDDEN.search(attributes):
+        return UNSEEN, False
+    return SECTION if tag in SECTIONS or words & TEXTS else LAYOUT if words or tag == "form" else 0, False
 
 
-def parse(html: str) -> tuple[Element, list[Element]]:
-    """The tree of a page, and its elements from the outside in.
+def parse(html: str) -> list[Element]:
+    """The elements of a page's tree, from the outside in.
 
     Pages may be broken or cut off: unclosed elements end with their container, end tags without a
     start are skipped, a new block closes an open paragraph, and raw content without an end runs on.
@@ -82,6 +101,8 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             if there.tag == tag and there.parent:
                 here = there.parent
             continue
+        if here.tag == "head" and tag not in HEAD_ONLY:  # its end tag may be left out
+            here = here.parent
         if tag not in INLINE:  # a block ends an open paragraph, and an item the one before it
             there = here
             while there.parent and (there.tag in INLINE or there.tag == "p"):
@@ -94,7 +115,7 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             if not here.cut and tag not in INLINE:
                 here.content.append(" ")
             continue
-        element = Element(tag, here, here.cut or is_boilerplate(tag, found[3]))
+        element = Element(tag, here, here.cut or tag in CUT, *judge(tag, found[3]))
         if not element.cut:
             here.content.append(element)
             elements.append(element)
@@ -105,17 +126,69 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             here = element
     if not here.cut:
         here.content.append(unescape(html[at:]))
-    return root, elements
+    return elements
+
+
+def cut_boilerplate(elements: list[Element]) -> list[Element]:
+    """The elements that stay, after a look at what each doubtful one holds.
+
+    One that holds the article or most of the page's prose is a wrapper: it stays, and the doubtful
+    elements inside it are looked at in turn. Texts of their own, such as comments or a cookie notice,
+    may well be longer than the article, so they only stay if hardly anything else is on the page.
+    """
+    for element in reversed(elements):
+        own = [" ".join(c.split()) for c in element.content if isinstance(c, str)]
+        if any(own):
+            element.prose += sum(len(t) / 100 + t.count(",") for t in own) + (element.tag not in INLINE)
+        if element.tag == "a":
+            element.prose = 0.0
+        if element.marked and element.prose:
+            element.article = inf if element.tag == "main" else max(element.article, element.prose)
+        if element.parent:
+            element.parent.prose += element.prose
+            element.parent.article = max(element.parent.article, element.article)
+
+    root = elements[0]
+    part, inner, with_article = {root: root}, defaultdict(list), set()
+    for element in elements[1:]:
+        around = part[element.parent]
+        part[element] = element if element.doubt else around
+        if element.doubt:
+            inner[around].append(element)
+        elif element.article and element.marked:
+            with_article.add(around)
+    kept, found, waiting, opened, number = 0.0, False, [], root, count()
+    while opened or waiting:
+        if opened:
+            kept += opened.prose - sum(e.prose for e in inner[opened])
+            found |= opened in with_article
+            opened.doubt = 0
+            for e in inner[opened]:
+                heappush(waiting, (e.doubt, -e.prose, next(number), e))
+            opened = None
+            continue
+        e = heappop(waiting)[-1]
+        if e.doubt == LAYOUT:
+            wraps = e.article == inf or not found and e.article > kept * ARTICLE_SHARE or e.prose > max(kept, 1.5)
+        else:
+            wraps = (e.doubt == SECTION and (e.article == inf or not found and e.article > kept)
+                     or kept < 3 and e.prose > 10)
+        opened = e if wraps else None
+    for element in elements[1:]:
+        element.cut = element.parent.cut or element.doubt > 0
+    return [e for e in elements if not e.cut]
 
 
 def text_of(element: Element) -> str:
-    """All text below ``element``: blocks stand apart, white space is single."""
+    """All text below ``element`` that is not cut: blocks stand apart, white space is single."""
     parts: list[str] = []
     todo: list[Element | str] = [element]
     while todo:
         item = todo.pop()
         if isinstance(item, str):
             parts.append(item)
+        elif item.cut:
+            parts.append("" if item.tag in INLINE else " ")
         elif item.tag in INLINE:
             todo += reversed(item.content)
         else:
@@ -125,7 +198,7 @@ def text_of(element: Element) -> str:
 
 def main_text(html: str | None) -> str:
     """Text of the article of one page; empty for null, empty and text-free pages."""
-    root, elements = parse(html or "")
+    elements = cut_boilerplate(parse(html or ""))
     for element in reversed(elements):
         own = [c for c in element.content if isinstance(c, str)]
         chars = sum(len(" ".join(t.split())) for t in own)

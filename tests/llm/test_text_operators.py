@@ -172,6 +172,17 @@ def test_article_text_of_pages():
     assert html_text.main_text("<div>" * 20000 + "deep") == "deep"
 
 
+def test_wrappers_named_like_boilerplate_keep_their_article():
+    text = "A paragraph of some length, with a comma."
+    article, aside = f"<p>{text}</p>" * 3, '<div class="sidebar"><p>Aside</p></div>'
+    for page in (f'<div class="content has-sidebar"><article>{article}</article>{aside}</div>',
+                 f'<form id="page"><div class="no-sidebar">{article}{aside}</div></form><footer>End</footer>',
+                 f'<div>{article}</div><div id="comments">{article * 9}</div>',
+                 f"<head><title>No end tag</title><body>{article}"):
+        assert html_text.main_text(page) == " ".join([text] * 3)
+    assert html_text.main_text('<div class="ad">Buy now</div><footer>End</footer>') == ""
+
+
 def test_url_rules_and_words(spark):
     cases = {"http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
              "https://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
