@@ -2,8 +2,8 @@
 
 Boilerplate elements are cut out first, by tag and by the words of their class and id, unless they
 wrap the article itself; then only the boilerplate inside them goes. Each paragraph then passes points for its length and commas to the elements around it, less the further away they
-are. An element's points are discounted by the share of its text that lies in links. The best
-container is kept whole, with those siblings that read like more of it.
+are. An element's points are discounted by the share of its text that lies in links. From the best
+container the search climbs to the element that holds all the page's prose, and keeps what is in it.
 """
 
 from __future__ import annotations
@@ -48,8 +48,12 @@ TEXTS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor
     recommendations""".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 ARTICLE = frozenset(("article", "main"))
-# Points that reach the parent, grandparent and so on; a sibling needs this share of the best points.
-FADE, SIBLING_SHARE = 0.5, 0.2
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# The end of a sentence, and a line that closes a page.
+SENTENCE = re.compile(r"[.!?…](?!\w)|[。！？।؟۔]")
+IMPRINT = re.compile(r"©|copyright|all rights reserved", re.I)
+# Share of the points that reaches the parent, of those the grandparent, and so on.
+FADE = 0.5
 # A marked article counts as the page's own from this share of the prose outside it; teasers are shorter.
 ARTICLE_SHARE = 0.2
 
@@ -196,6 +200,33 @@ def text_of(element: Element) -> str:
     return " ".join("".join(parts).split())
 
 
+def climb(best: Element, elements: list[Element]) -> Element:
+    """The element around ``best`` that holds all prose of the page, however short; lists of links in it are cut."""
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    # For each element its lowest place on the path, and the branch in which it leaves the path.
+    place: dict[Element, tuple[int, Element | None]] = {e: (n, None) for n, e in enumerate(path)}
+    links: dict[Element | None, int] = defaultdict(int)
+    for e in elements:
+        if e not in place:
+            n, branch = place[e.parent]
+            place[e] = n, branch or e
+        links[place[e][1]] += e.tag == "a"
+    lists = {e for e, n in links.items() if e and n > 1 and e.linked > e.chars / 2
+             and e.tag not in INLINE and e.tag != "p" and e.tag not in HEADINGS and place[e][0] > 0}
+    height = 0
+    for e in elements:
+        n, branch = place[e]
+        if n > height and branch not in lists and e.linked <= e.chars / 2:
+            own = " ".join(c for c in e.content if isinstance(c, str))
+            if (e.tag == "p" and e.chars or SENTENCE.search(own)) and not IMPRINT.search(own):
+                height = n
+    for e in lists:
+        e.cut = True
+    return path[height]
+
+
 def main_text(html: str | None) -> str:
     """Text of the article of one page; empty for null, empty and text-free pages."""
     elements = cut_boilerplate(parse(html or ""))
@@ -220,7 +251,7 @@ def main_text(html: str | None) -> str:
     def score(e: Element) -> float:
         return e.points * (1 - e.linked / e.chars) if e.chars else 0.0
 
-    containers = [e for e in elements if e.tag not in INLINE and e.tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6")]
+    containers = [e for e in elements if e.tag not in INLINE and e.tag not in ("p", "li", *HEADINGS)]
     best = max(containers, key=score)
     around = best
     while around:  # a part of a marked article stands for the whole of it
@@ -229,9 +260,9 @@ def main_text(html: str | None) -> str:
         around = around.parent
     if best.parent is None or best.tag in ("body", *ARTICLE):
         return text_of(best)
-    least = SIBLING_SHARE * score(best)
-    kept = [e for e in best.parent.content if isinstance(e, Element) and (
-        e is best or score(e) >= least and e.linked <= e.chars / 4 or re.fullmatch("h[1-3]", e.tag))]
+    top = climb(best, elements)
+    kept = [e for e in top.parent.content if isinstance(e, Element) and (
+        e is top or e.tag in ("h1", "h2", "h3"))] if top.parent and top.tag != "body" else [top]
     return " ".join(filter(None, map(text_of, kept)))
 
 

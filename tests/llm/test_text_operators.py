@@ -183,6 +183,16 @@ def test_wrappers_named_like_boilerplate_keep_their_article():
     assert html_text.main_text('<div class="ad">Buy now</div><footer>End</footer>') == ""
 
 
+def test_articles_in_several_sections_stay_whole():
+    texts = [f"Paragraph {i} of the long section." for i in range(10)]
+    long = "".join(f"<p>{t}</p>" for t in texts)
+    links = "<ul>" + '<li><a href="/x">Elsewhere</a></li>' * 5 + "</ul>"
+    whole = " ".join([*texts, "Short one.", "Bare text."])
+    for page in (f"<div><section>{long}</section><section><p>Short one.</p></section>Bare text.</div>",
+                 f"<div><section><div>{long}</div></section><section><div><p>Short one.</p></div></section>Bare text.</div>"):
+        assert html_text.main_text(f"<body><div>{links}</div>{page}<div>© Some company</div></body>") == whole
+
+
 def test_url_rules_and_words(spark):
     cases = {"http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
              "https://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
