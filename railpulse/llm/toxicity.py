@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from railpulse.sources.readers import read_table, table_path
 
 MAX_TRAINING_DOCUMENTS = 10_000
 CACHED_WORDS = 200_000
-STEM_LETTERS = 5
 # Letters that a character may stand for.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -32,6 +32,8 @@ LOOK_ALIKES = {
 SKIP_MARK, SKIP_REPEAT = -2.0, -1.0
 OUTER_MARKS = re.compile(r"""^["'(\[{<*#%&.,;:?-]+|(?:[^\w@$]|[$@](?=[^\w])|(?<=[$@])[$@]|_)+$""")
 LETTERS = re.compile(r"[^\W\d_]+")
+# Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]+")
 SPACED_LETTERS = re.compile(r"(?<!\S)[^\s.,;|](?: [^\s.,;|]){3,}(?!\S)")
 TRIPLED = re.compile(r"(.)\1\1")
 # Characters of the model: 26 letters and the word end, in contexts of three.
@@ -104,8 +106,13 @@ class Restorer:
         return max((score + float(self.model[(*state, END)]), said) for state, (score, said) in best.items())[1]
 
     def __call__(self, token: str) -> tuple[str, ...]:
-        """The token's own words and, if it looks disguised, the restored one."""
+        """The token's own words and, if it looks disguised, the restored one.
+
+        Where a script has no spaces, each two neighbouring characters stand for a word.
+        """
         token = token.lower()
+        if not token.isascii() and UNSPACED.search(token):
+            return self.pairs(token)
         core = OUTER_MARKS.sub("", token)
         if core.isalpha() and not TRIPLED.search(core):
             return (core,)
@@ -113,6 +120,15 @@ class Restorer:
         disguised = plain and any("a" <= c <= "z" for c in core) and all(c < "\x80" or c in LOOK_ALIKES for c in core)
         return (*plain, self.decode(core)) if disguised else plain
 
+    def pairs(self, token: str) -> tuple[str, ...]:
+        """Neighbouring characters of scripts without spaces, and the words between them."""
+        words, at = [], 0
+        for run in UNSPACED.finditer(token):
+            words += self(token[at:run.start()])
+            words += [run[0][i:i + 2] for i in range(max(len(run[0]) - 1, 1))]
+            at = run.end()
+        return (*words, *self(token[at:]))
+
 
 def join_spaced_letters(text: str) -> str:
     """Close up runs of four or more single characters, as in ``h e l l o``."""
@@ -121,43 +137,43 @@ def join_spaced_letters(text: str) -> str:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word beginnings with their log ratio of use in toxic and other texts, and trees over their sums."""
+    """Words with their log ratio of use in toxic and other texts, and trees over their sums."""
 
     characters: np.ndarray
-    stems: dict[str, float]
+    words: dict[str, float]
     trees: Forest
 
 
 class Reader:
-    """Finds the stems of a text: the first letters of its words, disguised ones restored."""
+    """Finds all words of a text, disguised ones both as written and restored."""
 
-    def __init__(self, characters: np.ndarray, letters: int = STEM_LETTERS):
-        self.restore, self.letters = Restorer(characters), letters
-        self.known: dict[str, str] = {}
+    def __init__(self, characters: np.ndarray):
+        self.restore = Restorer(characters)
+        self.known: dict[str, tuple[str, ...]] = {}
 
-    def stems(self, text: str | None) -> list[str]:
+    def words(self, text: str | None) -> list[str]:
         tokens = join_spaced_letters(text or "").split()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         for t in set(tokens):
             if t not in self.known:
-                self.known[t] = (self.restore(t) or ("",))[-1][:self.letters]
-        return list(map(self.known.__getitem__, tokens))
+                self.known[t] = self.restore(t)
+        return list(chain.from_iterable(map(self.known.__getitem__, tokens)))
 
 
-def evidence(stems: list[str], weights: dict[str, float]) -> list[float]:
-    """What the trees see of a text: sum of weights, how many stems have one, their share, kinds, and length."""
-    found = [s for s in stems if s in weights]
-    return [sum(map(weights.__getitem__, found)), len(found), len(found) / max(len(stems), 1), len(set(found)),
-            float(np.log1p(len(stems)))]
+def evidence(words: list[str], weights: dict[str, float]) -> list[float]:
+    """What the trees see of a text: sum of weights, how many words have one, their share, kinds, and length."""
+    found = [s for s in words if s in weights]
+    return [sum(map(weights.__getitem__, found)), len(found), len(found) / max(len(words), 1), len(set(found)),
+            float(np.log1p(len(words)))]
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", least_ratio: float = 3.0,
                  doubt: float = 5.0, max_documents: int = MAX_TRAINING_DOCUMENTS) -> ToxicityModel:
     """Character model of all ``documents``, and a classifier of at most ``max_documents`` labelled ones.
 
-    A stem counts once for each pair of neighbours it appears between. Copies of one text repeat the
-    neighbours too, so they add little, however many there are. Stems count as toxic if toxic texts
+    A word counts once for each pair of neighbours it appears between. Copies of one text repeat the
+    neighbours too, so they add little, however many there are. Words count as toxic if toxic texts
     use them ``least_ratio`` times as often as others, after ``doubt`` average uses are added to both.
     Rows without id or label are left out; of several labels for one id the largest holds. Without
     usable labels every text gets the same score.
@@ -169,30 +185,29 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stems = Reader(characters).stems
+        words = Reader(characters).words
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label").cast(pa.int64()),
-                 pa.array(list(map(stems, batch.column("text").to_pylist())), pa.list_(pa.string()))],
-                names=["doc_id", "label", "stems"])
+                 pa.array(list(map(words, batch.column("text").to_pylist())), pa.list_(pa.string()))],
+                names=["doc_id", "label", "words"])
 
-    stemmed = materialize(texts.mapInArrow(read, "doc_id long, label long, stems array<string>"), name="stems")
-    before, after = F.concat(F.array(F.lit("")), "stems"), F.concat(F.slice("stems", 2, 1 << 30), F.array(F.lit("")))
+    worded = materialize(texts.mapInArrow(read, "doc_id long, label long, words array<string>"), name="words")
+    before, after = F.concat(F.array(F.lit("")), "words"), F.concat(F.slice("words", 2, 1 << 30), F.array(F.lit("")))
     half = F.xxhash64("doc_id") % 2 == 0
-    places = (stemmed.select("label", half.alias("half"), F.explode(
-        F.arrays_zip(F.col("stems").alias("stem"), before.alias("before"), after.alias("after"))).alias("at"))
-              .where(F.col("at.stem") != "")
-              .select("label", "half", F.col("at.stem").alias("stem"), F.xxhash64("at.before", "at.after").alias("between"))
+    places = (worded.select("label", half.alias("half"), F.explode(
+        F.arrays_zip(F.col("words").alias("word"), before.alias("before"), after.alias("after"))).alias("at"))
+              .select("label", "half", F.col("at.word").alias("word"), F.xxhash64("at.before", "at.after").alias("between"))
               .distinct())
     toxic, first = F.col("label") > 0, F.col("half")
-    counts = places.groupBy("stem").agg(*(F.count_if(of) for of in (
+    counts = places.groupBy("word").agg(*(F.count_if(of) for of in (
         toxic & first, toxic & ~first, ~toxic & first, ~toxic & ~first))).toArrow()
-    stems, uses = counts[0].to_pylist(), np.array([c.to_numpy() for c in counts.columns[1:]], float).reshape(2, 2, -1)
+    words, uses = counts[0].to_pylist(), np.array([c.to_numpy() for c in counts.columns[1:]], float).reshape(2, 2, -1)
 
     def weigh(uses: np.ndarray) -> dict[str, float]:
         total = np.maximum(uses.sum(axis=1, keepdims=True), 1)
         ratio = np.log(np.divide(*((uses + doubt * total / total.sum()) / total)))
-        return {stems[i]: float(ratio[i]) for i in np.flatnonzero(ratio >= np.log(least_ratio))}
+        return {words[i]: float(ratio[i]) for i in np.flatnonzero(ratio >= np.log(least_ratio))}
 
     # The trees must see evidence as good as that of new texts: weights from the other half.
     from_second, from_first = weigh(uses[:, 1]), weigh(uses[:, 0])
@@ -200,11 +215,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [evidence(s, from_second if h else from_first)
-                    for s, h in zip(batch.column("stems").to_pylist(), batch.column("half").to_pylist())]
+                    for s, h in zip(batch.column("words").to_pylist(), batch.column("half").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"),
                                               pa.array(rows, pa.list_(pa.float64()))], names=["doc_id", "label", "seen"])
 
-    rows = (stemmed.withColumn("half", half).mapInArrow(measure, "doc_id long, label long, seen array<double>")
+    rows = (worded.withColumn("half", half).mapInArrow(measure, "doc_id long, label long, seen array<double>")
             .dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow())
     seen = np.array(rows["seen"].to_pylist(), float).reshape(-1, 5)
     trees = fit(seen, (rows["label"].to_numpy() > 0).astype(float), np.array([1, 1, 1, 1, 0]), min_rows=5)
@@ -215,9 +230,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 for every whole text; null and empty texts are scored as texts without signs."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        stems = Reader(model.characters).stems
+        words = Reader(model.characters).words
         for texts in batches:
-            seen = [evidence(stems(t), model.stems) for t in texts.to_pylist()]
+            seen = [evidence(words(t), model.words) for t in texts.to_pylist()]
             yield pa.array(model.trees.probability(np.array(seen, float).reshape(-1, 5)))
 
     apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

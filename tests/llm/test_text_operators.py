@@ -163,6 +163,14 @@ def test_disguised_words_are_restored(spark):
     assert [r[1] >= 0.3 for r in scored.orderBy("n").collect()] == [True, True, True, False, False, False]
 
 
+def test_every_word_of_a_run_is_read():
+    words = toxicity.Reader(np.zeros((27,) * 4, np.float32)).words
+    for text, held in (("hello,rotten", {"hello", "rotten"}), ("l'idiot", {"l", "idiot"}), ("a/fool-b", {"a", "fool", "b"}),
+                       ("worthless worth", {"worthless", "worth"}), ("我很好，你好", {"很好", "你好"})):
+        assert held <= set(words(text))
+    assert words(None) == words("") == []
+
+
 def test_article_text_of_pages():
     page = """<html><head><title>x</title></head><body><div class="site-header">Top</div><div id="cookie-notice">We, use, cookies</div>
     <div class="content"><h1>Head</h1><p>One &amp; <i>t</i>wo,<br>three<p>four<script>var a = "</p>";</script></div>
