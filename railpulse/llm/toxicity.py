@@ -28,16 +28,20 @@ LOOK_ALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
     "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i", "*": "aeiou", "#": "aeiou", "%": "aeiou",
 }
-# Log probability of leaving out a mark, and a letter that repeats the one before.
-SKIP_MARK, SKIP_REPEAT = -2.0, -1.0
+# Log probability of leaving out a mark, a letter that repeats the one before, and a space between single characters.
+SKIP_MARK, SKIP_REPEAT, SKIP_SPACE = -2.0, -1.0, -0.5
 OUTER_MARKS = re.compile(r"""^["'(\[{<*#%&.,;:?-]+|(?:[^\w@$]|[$@](?=[^\w])|(?<=[$@])[$@]|_)+$""")
 LETTERS = re.compile(r"[^\W\d_]+")
 # Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]+")
-SPACED_LETTERS = re.compile(r"(?<!\S)[^\s.,;|](?: [^\s.,;|]){3,}(?!\S)")
+# Three or more single characters with spaces between them; each may have marks around it.
+SINGLE = r"""["'(\[]*[^\s.,;:|"'()\[\]-][.,;:!?"')\]]*"""
+SPACED_LETTERS = re.compile(rf"(?<!\S){SINGLE}(?:\s+{SINGLE}){{2,}}(?!\S)")
+SPACES = re.compile(r"\s+")
 TRIPLED = re.compile(r"(.)\1\1")
 # Characters of the model: 26 letters and the word end, in contexts of three.
 END, SYMBOLS = 26, 27
+START = (END, END, END)
 
 
 def count_characters(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -81,44 +85,62 @@ def character_model(counts: DataFrame, weight: float = 5.0) -> np.ndarray:
 
 
 class Restorer:
-    """The plain lower-case words that a run without white space may stand for."""
+    """The plain lower-case words that a run without white space, or of single characters, may stand for."""
 
     def __init__(self, model: np.ndarray):
         self.model = model
 
-    def decode(self, word: str) -> str:
-        """Best path through the lattice of ``word``: each state keeps the last three letters."""
-        best = {(END, END, END): (0.0, "")}
+    def decode(self, run: str) -> list[str]:
+        """Words on the best path through the lattice of ``run``: each state keeps the last three letters.
+
+        Marks and spaces may stand for a letter, be left out, or end a word.
+        """
+        best: dict[tuple[int, int, int], tuple[float, tuple | None]] = {START: (0.0, None)}
         before = ""
-        for char in word:
-            letters = char if "a" <= char <= "z" else LOOK_ALIKES.get(char, "")
-            skip = SKIP_REPEAT if char == before else None if letters == char else SKIP_MARK
-            reached: dict[tuple[int, int, int], tuple[float, str]] = {}
+        for char in run:
+            plain, space = "a" <= char <= "z", char.isspace()
+            letters = char if plain else LOOK_ALIKES.get(char, "")
+            skip = SKIP_SPACE if space else SKIP_REPEAT if char == before else None if plain else SKIP_MARK
+            reached: dict[tuple[int, int, int], tuple[float, tuple | None]] = {}
             for state, (score, said) in best.items():
-                steps = [(score + float(self.model[(*state, ord(x) - 97)]), said + x, (*state[1:], ord(x) - 97))
+                steps = [(score + float(self.model[(*state, ord(x) - 97)]), (said, x), (*state[1:], ord(x) - 97))
                          for x in letters]
                 if skip is not None:
-                    steps.append((score + skip, said, state))
-                for total, text, to in steps:
-                    if to not in reached or (total, text) > reached[to]:
-                        reached[to] = (total, text)
-            best, before = reached, char
-        return max((score + float(self.model[(*state, END)]), said) for state, (score, said) in best.items())[1]
+                    steps.append((score + skip * (plain or state != START), said, state))
+                if not plain and state != START:
+                    steps.append((score + float(self.model[(*state, END)]), (said, " "), START))
+                for total, path, to in steps:
+                    if to not in reached or total > reached[to][0]:
+                        reached[to] = (total, path)
+            best, before = reached, before if space else char
+        said = max(((score + (state != START) * float(self.model[(*state, END)]), n, said)
+                    for n, (state, (score, said)) in enumerate(best.items())), key=lambda end: end[:2])[2]
+        letters = []
+        while said:
+            said, letter = said
+            letters.append(letter)
+        return "".join(reversed(letters)).split()
 
     def __call__(self, token: str) -> tuple[str, ...]:
-        """The token's own words and, if it looks disguised, the restored one.
+        """The token's own words and, if it looks disguised, the restored ones that differ.
+
+        Of single characters with spaces between them only the restored words count.
 
         Where a script has no spaces, each two neighbouring characters stand for a word.
         """
         token = token.lower()
         if not token.isascii() and UNSPACED.search(token):
             return self.pairs(token)
+        spaced = SPACES.search(token)
         core = OUTER_MARKS.sub("", token)
         if core.isalpha() and not TRIPLED.search(core):
             return (core,)
         plain = tuple(LETTERS.findall(token))
         disguised = plain and any("a" <= c <= "z" for c in core) and all(c < "\x80" or c in LOOK_ALIKES for c in core)
-        return (*plain, self.decode(core)) if disguised else plain
+        if not disguised:
+            return self(SPACES.sub("", token)) if spaced else plain
+        restored = self.decode(core)
+        return tuple(restored) if spaced else (*plain, *(w for w in restored if w not in plain))
 
     def pairs(self, token: str) -> tuple[str, ...]:
         """Neighbouring characters of scripts without spaces, and the words between them."""
@@ -130,9 +152,14 @@ class Restorer:
         return (*words, *self(token[at:]))
 
 
-def join_spaced_letters(text: str) -> str:
-    """Close up runs of four or more single characters, as in ``h e l l o``."""
-    return SPACED_LETTERS.sub(lambda run: run[0].replace(" ", ""), text)
+def split_runs(text: str) -> list[str]:
+    """Runs without white space; three or more single characters, as in ``h e l l o``, are one run."""
+    runs, at = [], 0
+    for spaced in SPACED_LETTERS.finditer(text):
+        runs += text[at:spaced.start()].split()
+        runs.append(spaced[0])
+        at = spaced.end()
+    return runs + text[at:].split()
 
 
 @dataclass(frozen=True)
@@ -152,7 +179,7 @@ class Reader:
         self.known: dict[str, tuple[str, ...]] = {}
 
     def words(self, text: str | None) -> list[str]:
-        tokens = join_spaced_letters(text or "").split()
+        tokens = split_runs(text or "")
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         for t in set(tokens):

@@ -171,6 +171,15 @@ def test_every_word_of_a_run_is_read():
     assert words(None) == words("") == []
 
 
+def test_spaced_out_words_are_restored(spark):
+    text = "you are a fool and the idiot is not a big old man but it was a fat cat"
+    counts = toxicity.count_characters(spark.createDataFrame([(text,)] * 200, "text string"))
+    words = toxicity.Reader(toxicity.character_model(counts)).words
+    for spaced, whole in (("a i d i o t", "a idiot"), ("you i d i o t.", "you idiot"), ("the f a t cat", "the fat cat"),
+                          ("a f 0 o l, i d i o t!", "a fool idiot"), ("д у р а к", "дурак")):
+        assert words(spaced) == whole.split()
+
+
 def test_article_text_of_pages():
     page = """<html><head><title>x</title></head><body><div class="site-header">Top</div><div id="cookie-notice">We, use, cookies</div>
     <div class="content"><h1>Head</h1><p>One &amp; <i>t</i>wo,<br>three<p>four<script>var a = "</p>";</script></div>
