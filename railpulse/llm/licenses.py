@@ -38,6 +38,8 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# What GNU notices put between the name of a license and its version.
+GNU = r"(?: as published by the free software foundation)?(?: either)?(?: version| v)?"
 # Names of licenses as they are written in notices, in lower case and without punctuation.
 NAMES = {
     "mit": r"mit|expat", "apache-2": r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?|asl ?2(?: 0)?",
@@ -45,13 +47,13 @@ NAMES = {
     "bsd-2-clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)",
     "bsd-3-clause": r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)",
     "bsd-4-clause": r"(?:bsd 4 clause|4 clause bsd|original bsd)", "bsd": r"bsd(?: style)?", "isc": r"isc",
-    "gpl-2": r"(?:gnu )?(?:general public license|gpl)(?: version| v)? ?2(?: 0)?|gplv2",
-    "gpl-3": r"(?:gnu )?(?:general public license|gpl)(?: version| v)? ?3(?: 0)?|gplv3",
+    "gpl-2": r"(?:gnu )?(?:general public license|gpl)" + GNU + r" ?2(?: 0)?|gplv2",
+    "gpl-3": r"(?:gnu )?(?:general public license|gpl)" + GNU + r" ?3(?: 0)?|gplv3",
     "gpl": r"(?:gnu )?(?:general public license|gpl)",
-    "lgpl-2.1": r"(?:gnu )?(?:lesser general public license|lgpl)(?: version| v)? ?2 1|lgplv2 1",
-    "lgpl-3": r"(?:gnu )?(?:lesser general public license|lgpl)(?: version| v)? ?3(?: 0)?|lgplv3",
+    "lgpl-2.1": r"(?:gnu )?(?:lesser general public license|lgpl)" + GNU + r" ?2 1|lgplv2 1",
+    "lgpl-3": r"(?:gnu )?(?:lesser general public license|lgpl)" + GNU + r" ?3(?: 0)?|lgplv3",
     "lgpl": r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)",
-    "agpl-3": r"(?:gnu )?(?:affero general public license|agpl)(?: version| v)? ?3(?: 0)?|agplv3",
+    "agpl-3": r"(?:gnu )?(?:affero general public license|agpl)" + GNU + r" ?3(?: 0)?|agplv3",
     "agpl": r"(?:gnu )?(?:affero general public license|agpl)",
     "gfdl": r"(?:gnu )?(?:free documentation license|gfdl|fdl)(?:(?: version| v)? ?1 [123])?",
     "mpl-1.1": r"(?:mozilla public license|mpl)(?: version| v)? ?1 1",
@@ -90,8 +92,12 @@ NAMES = {
 FORMS = (
     (r"spdx license identifier (?:{name})", ("spdx",), 40, 1.0),
     (r"(?:licen[cs]ed|released|distributed|available|published|covered|provided|redistributed?) (?:\w+ ){{0,3}}?under "
-     r"(?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?", (" licensed ", " licenced ", " released ", " distributed ", " available ", " published ", " covered ", " provided ",
+     r"(?:the |an? )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?", (" licensed ", " licenced ", " released ", " distributed ", " available ", " published ", " covered ", " provided ",
       " redistribute"), 30, 0.9),
+    (r"(?:(?:under|subject to) (?:the )?(?:terms|conditions|provisions)(?: and conditions)? of|modify (?:it|them) under|"
+     r"subject to(?: version [0-9 ]+ of)?) (?:either )?(?:the )?(?:{name})(?: licen[cs]e)?",
+     (" terms ", " conditions of ", " provisions of ", " modify it under ", " modify them under ", " subject to "), 28, 0.9),
+    (r"copy of (?:the )?(?:{name})(?: licen[cs]e)? along with", (" along with ",), 27, 0.9),
     (r"(?:this (?:work|software|file|text|document|program|library) is (?:\w+ ){{0,4}}?)(?:{name})(?: licen[cs]e)",
      (" license ", " licence "), 25, 0.8),
     (r"(?:{name}) licen[cs]e", (" license ", " licence "), 20, 0.6),
@@ -101,10 +107,11 @@ WORDINGS = {
     "public-domain": r"(?:dedicated to|released into|placed in|in) the public domain",
     "all-rights-reserved": r"all rights reserved", "cc-by": r"creativecommons org licenses by(?! \w\w\b)",
     "cc-by-sa": r"creativecommons org licenses by sa", "cc-by-nc": r"creativecommons org licenses by nc(?! \w\w\b)",
-    "cc0": r"creativecommons org publicdomain zero", "apache-2": r"apache org licenses license 2 0",
+    "cc0": r"creativecommons org publicdomain zero|waived all copyright and related or neighboring rights", "apache-2": r"apache org licenses license 2 0",
     "mit": r"permission is hereby granted free of charge to any person obtaining a copy",
     "bsd": r"redistribution and use in source and binary forms with or without modification are permitted",
     "isc": r"permission to use copy modify and or distribute this software for any purpose with or without fee",
+    "zlib": r"provided as is without any express or implied warranty in no event will the authors be held liable",
     "gpl": r"gnu org licenses gpl", "unlicense": r"this is free and unencumbered software",
 }
 
@@ -114,7 +121,8 @@ def signature_rules() -> list[Rule]:
     rules = [Rule(label, phrase, (phrase,), 50, 0.9, always=True) for phrase, label in PHRASES.items()]
     for form, keywords, priority, trust in FORMS:
         rules += [Rule(label, form.format(name=name), keywords, priority, trust) for label, name in NAMES.items()]
-    rules += [Rule(label, wording, ("public domain" if "public domain" in wording else " ".join(wording.split(" ")[:3]),),
+    rules += [Rule(label, wording, ("public domain",) if "public domain" in wording else
+                   tuple(" ".join(w.split("(")[0].split(" ")[:3]) for w in wording.split("|")),
                    35, 0.8) for label, wording in WORDINGS.items()]
     return sorted(rules, key=lambda r: -r.priority)
 

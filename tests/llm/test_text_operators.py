@@ -133,6 +133,30 @@ def test_license_phrases_and_overlaps(spark):
     assert "cc-by-nc-sa" in {d.label for d in rows[6].detections}
 
 
+def test_standard_license_notices():
+    gnu = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+           "Foundation; either version {} of the License, or (at your option) any later version.")
+    notices = {
+        "gpl-2": gnu.format("General Public License", 2), "gpl-3": gnu.format("General Public License", 3),
+        "lgpl-2.1": gnu.format("Lesser General Public License", 2.1), "agpl-3": gnu.format("Affero General Public License", 3),
+        "gpl": "You should have received a copy of the GNU General Public License along with this program.",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "mpl-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
+        "cddl-1": "subject to the terms of the Common Development and Distribution License (the License).",
+        "epl-2": "made available under the terms of the Eclipse Public License 2.0 which is available at",
+        "gfdl": "copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version 1.3",
+        "apache-2": 'Licensed under the Apache License, Version 2.0 (the "License")',
+        "perl": "you can redistribute it and/or modify it under the same terms as Perl itself.",
+        "php-3": "This source file is subject to version 3.01 of the PHP license,",
+        "bsl-1": "Distributed under the Boost Software License, Version 1.0.",
+        "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+                "held liable for any damages", "cc0": "has waived all copyright and related or neighboring rights to this work"}
+    detect = licenses.detector(licenses.signature_rules())()
+    for label, notice in notices.items():
+        assert {d[0] for d in detect(" " + re.sub("[^a-z0-9]+", " ", notice.lower()) + " ")} == {label}, label
+
+
 def test_quality_statistics_and_monotone_trees():
     counts, _ = quality.text_statistics("a b c a b c\nx #|\n\nx #|\ud83d")
     assert counts == [10, 13, 4, 0, 6]
