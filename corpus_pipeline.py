@@ -34,13 +34,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word sequences.
 
-    The smallest id stays. Of rows with the same id, or without one but with the same text, one stays.
+    The row with the smallest id stays, rows without one come last. Rows are told apart by id and text,
+    so different texts with the same id both stay; of rows that share both, one stays.
     """
-    groups = shingle_join.join_similar(docs, words_each=5, percent=80)
-    others = groups.where("doc_id > component_id").select("doc_id").distinct()
-    same = Window.partitionBy(F.coalesce("doc_id", F.xxhash64("text"))).orderBy("doc_id", F.xxhash64(*docs.columns))
-    first = docs.join(others, "doc_id", "left_anti").select(*docs.columns, F.row_number().over(same).alias("_row"))
-    return first.where("_row = 1").drop("_row")
+    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    keyed = docs.withColumn("_key", key)
+    groups = shingle_join.join_similar(keyed, key="_key", words_each=5, percent=80).select("_key", "component_id").distinct()
+    stay = (keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_key")).alias("first"))
+            .select(F.col("first._key").alias("_key")))
+    same = Window.partitionBy("_key").orderBy(F.xxhash64(*docs.columns))
+    first = keyed.join(stay, "_key", "left_semi").withColumn("_row", F.row_number().over(same))
+    return first.where("_row = 1").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from railpulse.llm import (
     boosted_trees, html_text, licenses, mixing, neighbours, packing, quality, shingle_join, toxicity, urls, word_pieces,
 )
@@ -246,6 +247,15 @@ def test_url_rules_and_words(spark):
                              "total": 1000}) == ["free", "casino", "win"]
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    long = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
+    rows = [(1, long), (2, long + " more"), (None, long + " again"), (42, "a clean text of its own"), (None, None),
+            (7, "first text under this id"), (7, "another text under the same id"), (7, "first text under this id")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted(
+        [rows[0], rows[3], rows[4], rows[5], rows[6]], key=repr)
+
+
 def test_mixing_meets_target_weights(spark):
     rows = spark.range(30000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"),
                                      F.when(F.col("id") % 10 < 8, "big").when(F.col("id") % 10 < 9, "small").alias("source"))
