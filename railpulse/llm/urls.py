@@ -1,6 +1,6 @@
 """URL filters: fixed rules first, then words hidden in host names.
 
-Host names join words without spaces. The most likely split under word counts of the pages' titles
+Host names join words without spaces. The most likely split under word counts of the pages' texts
 is found for each host, and naive Bayes scores the words of host and path.
 """
 
@@ -25,7 +25,11 @@ RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "al
 UNWANTED = frozenset("""ads adserver adult bet bets betting bingo bonus casino crack download escort gamble gambling jackpot
     keygen loan loans lottery payday pharmacy pills poker porn replica roulette sex sexy slots spam torrent track tracker
     viagra warez xxx""".split())
+# Share of all words that each unwanted one has at least; short ones are part of too many other words.
+LEAST_SHARE, SHORT_SHARE = 2e-4, 1e-6
 LONGEST_WORD = 24
+# What a browser doesn't show of a page's source.
+UNSEEN = r"(?is)<!--.*?-->|<(script|style|noscript|template|iframe)\b.*?</\1\s*>|<[^>]*+>|&#?\w+;"
 BUCKETS = 1 << 16
 
 
@@ -95,6 +99,19 @@ def count_words(texts: DataFrame, text: str) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("times")))
 
 
+def add_unwanted(words: DataFrame, unwanted: frozenset[str] = UNWANTED) -> DataFrame:
+    """``words`` with at least a small count for each of ``unwanted``, so that names are split at them."""
+    total = words.agg(F.sum("times")).first()[0] or 0
+    least = [(w, math.ceil(max(total, 1) * (LEAST_SHARE if len(w) > 3 else SHORT_SHARE))) for w in sorted(unwanted)]
+    return (words.unionByName(words.sparkSession.createDataFrame(least, "word string, times long"))
+            .groupBy("word").agg(F.max("times").alias("times")))
+
+
+def visible_text(html: Column) -> Column:
+    """Title and text of a page without markup, scripts and styles."""
+    return F.regexp_replace(html, UNSEEN, " ")
+
+
 def fit_bayes(tokens: DataFrame, unwanted: frozenset[str] = UNWANTED) -> np.ndarray:
     """Log odds of each token bucket, and at the end those of an address as such.
 
@@ -116,15 +133,14 @@ def bucket(token: Column) -> Column:
     return F.pmod(F.xxhash64(token), F.lit(BUCKETS))
 
 
-def judge(pages: DataFrame, titles: Column, url: str = "url", rules: dict[str, str] = RULES) -> DataFrame:
+def judge(pages: DataFrame, texts: Column, url: str = "url", rules: dict[str, str] = RULES) -> DataFrame:
     """``pages`` with a struct ``judged`` of host, path, rule, verdict and the classifier's ``score`` to block.
 
-    Every row stays. Addresses without a host are scored like any other without words.
+    Host names are split by the words of ``texts``. Every row stays. Addresses without a host are scored like any other without words.
     """
     host, path = split_url(F.col(url))
-    hosts = materialize(segment_hosts(pages.select(host.alias("host")),
-                                      materialize(count_words(pages.select(titles.alias("title")), "title"),
-                                                  name="title-words")), name="host-words")
+    counts = materialize(count_words(pages.select(texts.alias("text")), "text"), name="page-words")
+    hosts = materialize(segment_hosts(pages.select(host.alias("host")), add_unwanted(counts)), name="host-words")
     words = broadcast_small(hosts.select(F.col("host").alias("_host"), F.col("words").alias("_words")), 100_000)
     tokens = F.concat(F.coalesce("_words", F.array().cast("array<string>")),
                       F.regexp_extract_all(F.lower(path), F.lit("[a-z]+"), 0))
@@ -147,5 +163,4 @@ def judge(pages: DataFrame, titles: Column, url: str = "url", rules: dict[str, s
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule, verdict and score for the address of every page."""
     pages = read_table(spark, table_path(folder, "pages")).select("page_id", "url", "html")
-    title = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?is)<title[^>]*>(.*?)</title", 1)
-    return judge(pages, title).select("page_id", "judged.*")
+    return judge(pages, visible_text(F.col("html"))).select("page_id", "judged.*")

@@ -256,6 +256,16 @@ def test_near_copies_are_dropped_by_row(spark):
         [rows[0], rows[3], rows[4], rows[5], rows[6]], key=repr)
 
 
+def test_joined_host_names_are_split_at_unwanted_words(spark):
+    page = "<title>News</title><script>var essex</script><p>Free news from the roads, and more news of the town.</p>"
+    pages = spark.createDataFrame([(page,)] * 50, "html string").select(urls.visible_text(F.col("html")).alias("text"))
+    hosts = ("onlinecasino", "cheappills", "freebets", "townnews", "theroads")
+    split = urls.segment_hosts(spark.createDataFrame([(h,) for h in hosts], "host string"),
+                               urls.add_unwanted(urls.count_words(pages, "text")))
+    assert {r.host: " ".join(r.words) for r in split.collect()} == dict(zip(
+        hosts, ("online casino", "cheap pills", "free bets", "town news", "the roads")))
+
+
 def test_mixing_meets_target_weights(spark):
     rows = spark.range(30000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"),
                                      F.when(F.col("id") % 10 < 8, "big").when(F.col("id") % 10 < 9, "small").alias("source"))
