@@ -5,11 +5,11 @@ import os
 import pytest
 
 from railpulse.plans import sql
-from railpulse.plans import delays, feed, journeys, routes, sequences, stages, stations, weather
+from railpulse.plans import delays, feed, journeys, routes, sequences, service, stages, stations, weather
 from tests.compare import assert_same
 
 QUERIES = {}
-for module in (delays, feed, journeys, routes, sequences, stages, stations, weather):
+for module in (delays, feed, journeys, routes, sequences, service, stages, stations, weather):
     for name in sql.available():
         fn = getattr(module, name, None)
         if fn is not None and fn.__module__ == module.__name__:
