@@ -36,6 +36,19 @@ def attach_next_station_median(stops: DataFrame, medians: DataFrame, batch_col:
     return stops.join(m, cond, "left").drop("_mb", "_mp")
 
 
+def refit_next_station_medians(stops: DataFrame, fitted_on: DataFrame, scope: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``stops`` with ``median_delay_next_station`` taken from the rows of ``fitted_on`` alone, and these medians.
+
+    Both frames hold first-stage features. Medians are kept apart by ``scope`` (for example the feed
+    file). A next station without arrivals in ``fitted_on`` gets 0, the last stop of a journey null.
+    """
+    medians = small_table(fitted_on.groupBy(*scope, F.col("ptcar_id").alias("next_stop_encoded")).agg(
+        F.coalesce(F.median("delay_arr").cast("double"), F.lit(0.0)).alias("median_delay_next_station")), "fitted-medians")
+    filled = F.when(F.col("next_stop_encoded").isNotNull(), F.coalesce("median_delay_next_station", F.lit(0.0)))
+    return stops.drop("median_delay_next_station").join(medians, [*scope, "next_stop_encoded"], "left").withColumn(
+        "median_delay_next_station", filled), medians
+
+
 def on_time_share(arrivals: DataFrame, group_cols: list, threshold_s: int = 360) -> DataFrame:
     """Arrivals, on-time arrivals (delay below ``threshold_s``) and their percentage per group."""
     return (

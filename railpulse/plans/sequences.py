@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.operators.delays import refit_next_station_medians
 from railpulse.operators.journeys import JOURNEY_KEYS, number_journeys
 from railpulse.operators.metrics import padded_batch_metrics, paired_values, regression_metrics
 from railpulse.operators.routes import route_stats, surviving_journeys
@@ -20,13 +21,15 @@ from railpulse.operators.sequences import (
     scale_long,
     scale_wide,
 )
-from railpulse.operators.training import FEATURE_COLUMNS, SCALED_COLUMNS, TARGET_COLUMN
+from railpulse.operators.training import FEATURE_COLUMNS, SCALED_COLUMNS, TARGET_COLUMN, build_training_rows
 from railpulse.plans import common
 from railpulse.session import materialize, work_path
 
 LOG = logging.getLogger(__name__)
 EXAMPLE_KEYS = ["source_file", "journey_id"]
 SEED = 42
+MODEL_EXAMPLES = ("source_file string, journey_id bigint, split string, batch_no bigint, order_in_batch int, "
+                  "input_length int, target_length int, inputs array<array<float>>, targets array<float>")
 
 
 def surviving_journey_ids(spark: SparkSession, data_dir: str, seq: DataFrame | None = None) -> DataFrame:
@@ -160,6 +163,34 @@ def padded_training_batches(spark: SparkSession, data_dir: str, batch_size: int
     )
 
 
+def build_model_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = 256) -> DataFrame:
+    """Everything a sequence model reads, from the raw feed: scaled feature rows and target delays in padded batches.
+
+    ``out_dir`` receives ``examples`` with a folder per split, and what was fitted: ``bounds`` of the
+    scaled columns and ``medians`` of the stations. Both come from train journeys alone, so delays of
+    other journeys change no train row.
+    """
+    from railpulse.plans.stages import stage_one_table
+
+    out_dir = out_dir or work_path(spark, "model-dataset")
+    stops = stage_one_table(spark, data_dir)
+    splits = materialize(journey_splits(spark, data_dir, stops), spark, "journey-splits")
+    train = splits.where(F.col("split") == "train")
+    stops, medians = refit_next_station_medians(stops, stops.join(train, EXAMPLE_KEYS, "left_semi"), ["source_file"])
+    medians.withColumnsRenamed({"next_stop_encoded": "ptcar_no", "median_delay_next_station": "median_delay_arr"}
+                               ).write.parquet(f"{out_dir}/medians")
+    rows = materialize(build_training_rows(stops)[0], spark, "training-rows")
+    minmax_bounds(rows.join(train, EXAMPLE_KEYS, "left_semi"), SCALED_COLUMNS).write.parquet(f"{out_dir}/bounds")
+    scaled = scale_wide(rows, spark.read.parquet(f"{out_dir}/bounds"), SCALED_COLUMNS)
+    found = journey_examples(scaled, EXAMPLE_KEYS, SEED, TARGET_COLUMN, "current_stop_number", FEATURE_COLUMNS)
+    padded_batches(found.join(splits, EXAMPLE_KEYS), EXAMPLE_KEYS, SEED, batch_size).select(
+        *EXAMPLE_KEYS, "split", "batch_no", "order_in_batch", F.col("input_stops").alias("input_length"),
+        F.col("n_targets").alias("target_length"), F.col("padded_inputs").alias("inputs"),
+        F.col("padded_targets").alias("targets"),
+    ).write.partitionBy("split").parquet(f"{out_dir}/examples")
+    return spark.read.schema(MODEL_EXAMPLES).parquet(f"{out_dir}/examples").select(*[c.split()[0] for c in MODEL_EXAMPLES.split(", ")])
+
+
 def forecast_metrics_by_batch(spark: SparkSession, data_dir: str, batch_size: int = 256) -> DataFrame:
     """Errors of carrying the last delay forward as a training loop reports them.
 

@@ -92,9 +92,8 @@ def stage_one(feed: DataFrame, stations_rows: DataFrame, sites: DataFrame, hourl
         build_dictionaries(feed, list(FEED_CATEGORIES.values()), ["source_file"]), "feed-dictionaries"
     )
     seq, _ = encode_categories(seq, FEED_CATEGORIES, ["source_file"], dictionaries)
-    # The stop rows stay hash-partitioned by journey: the journey table below
-    # is aggregated on that partitioning, and joining the surviving journeys
-    # back shuffles only the journey-level side, not the wide stop rows.
+    # Written once: the journey table, the medians and the output all read the stored rows.
+    seq = materialize(seq, name="stage-one-stops")
 
     validity = {
         "min_leg_min": F.min("planned_leg_min"),
@@ -120,15 +119,20 @@ def stage_one(feed: DataFrame, stations_rows: DataFrame, sites: DataFrame, hourl
     carried = ["journey_id", "unique_journey_id"] + (
         ["journey_route_encoded", "journey_route"] if with_route_strings else []
     )
-    valid = materialize(seq.join(keep.select(*JOURNEY_KEYS, *carried), JOURNEY_KEYS), name="stage-one-valid")
-
-    span = arrival_time_bounds(valid).agg(F.min("start_hour").alias("lo"), F.max("end_hour").alias("hi")).first()
+    keep = materialize(keep.select(*JOURNEY_KEYS, *carried), name="stage-one-surviving")
+    valid = seq.join(keep, JOURNEY_KEYS)
+    # Medians and the weather period need few columns and no weather.
+    measured = materialize(
+        seq.select(*JOURNEY_KEYS, "ptcar_no", "delay_arr", "real_arr", "real_dep").join(keep.select(*JOURNEY_KEYS), JOURNEY_KEYS),
+        name="stage-one-delays",
+    )
+    span = arrival_time_bounds(measured).agg(F.min("start_hour").alias("lo"), F.max("end_hour").alias("hi")).first()
     start, end = (span.lo, span.hi) if span and span.lo is not None else (DEFAULT_START, DEFAULT_END)
     start, end = str(start), str(end)
     filled = forward_fill(densify_hourly(hourly, sites, start, end))
     site_map = nearest_sites(stations_now, sites)
+    valid = attach_next_station_median(valid, station_medians(measured))
     valid = attach_weather(valid, site_map, filled)
-    valid = attach_next_station_median(valid, station_medians(valid))
 
     out = valid.select(
         "record_id", "source_file",
