@@ -46,6 +46,9 @@ BOILERPLATE = frozenset("""ad ads adv advert adverts advertisement advertising s
 TEXTS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsors promo promotion cookie cookies
     consent gdpr copyright comment comments commentlist disqus respond reply replies discussion related recommended
     recommendations""".split())
+# Words beside those above that leave a name as clear as it was, as in "comment-list"; "related-work" is not clear.
+FILLERS = frozenset("""area articles bar block box button buttons container inner item items link links list message outer panel
+    posts region section site stories title top wrap wrapper""".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -63,23 +66,37 @@ LAYOUT, SECTION, UNSEEN = 1, 2, 3
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "cut", "doubt", "marked", "prose", "article", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "content", "cut", "doubt", "marked", "inside", "prose", "article", "points", "chars", "linked")
 
     def __init__(self, tag: str, parent: Element | None, cut: bool = False, doubt: int = 0, marked: bool = False):
         self.tag, self.parent, self.cut, self.doubt, self.marked = tag, parent, cut, doubt, marked
+        self.inside = marked or parent is not None and parent.inside
         self.content: list[Element | str] = []
         self.prose = self.article = self.points = 0.0
         self.chars = self.linked = 0
 
 
-def judge(tag: str, attributes: str) -> tuple[int, bool]:
-    """How sure it is that an element is boilerplate, and whether it is marked as an article."""
+def judge(tag: str, attributes: str, inside: bool = False) -> tuple[int, bool]:
+    """How sure it is that an element is boilerplate, and whether it is marked as an article.
+
+    Headings, paragraphs and whatever stands ``inside`` a marked article are only boilerplate if a whole
+    name says so: "comment-list" does, "related-work" and "share-price" do not. A heading may be named
+    after the layout, and the header of an article holds its title, so both stay.
+    """
     names = " ".join(next(filter(None, found), "") for found in NAMED.findall(attributes)) if attributes else ""
-    words = BOILERPLATE.intersection(w.lower() for w in WORDS.findall(names))
+    words = set()
+    for name in names.split():
+        parts = {w.lower() for w in WORDS.findall(name)}
+        if parts <= BOILERPLATE | FILLERS or not (inside or tag == "p" or tag in HEADINGS):
+            words |= parts & BOILERPLATE
+    if tag in HEADINGS:
+        words &= TEXTS
     if tag in ("html", "body", *ARTICLE):
         return 0, tag == "main" or tag == "article" and not words
     if attributes and HIDDEN.search(attributes):
         return UNSEEN, False
+    if tag == "header" and inside and not words & TEXTS:
+        return 0, False
     return SECTION if tag in SECTIONS or words & TEXTS else LAYOUT if words or tag == "form" else 0, False
 
 
@@ -119,7 +136,7 @@ def parse(html: str) -> list[Element]:
             if not here.cut and tag not in INLINE:
                 here.content.append(" ")
             continue
-        element = Element(tag, here, here.cut or tag in CUT, *judge(tag, found[3]))
+        element = Element(tag, here, here.cut or tag in CUT, *judge(tag, found[3], here.inside))
         if not element.cut:
             here.content.append(element)
             elements.append(element)
@@ -228,7 +245,10 @@ def climb(best: Element, elements: list[Element]) -> Element:
 
 
 def main_text(html: str | None) -> str:
-    """Text of the article of one page; empty for null, empty and text-free pages."""
+    """Text of the article of one page, its title included; empty for null, empty and text-free pages.
+
+    Articles that stand side by side all count, unless they are much shorter than the longest.
+    """
     elements = cut_boilerplate(parse(html or ""))
     for element in reversed(elements):
         own = [c for c in element.content if isinstance(c, str)]
@@ -258,6 +278,10 @@ def main_text(html: str | None) -> str:
         if around.tag in ARTICLE:
             best = around
         around = around.parent
+    if best.tag == "article" and best.parent:  # a page may hold several; teasers are much shorter
+        beside = [e for e in best.parent.content if isinstance(e, Element) and e.tag == "article" and not e.cut
+                  and (e is best or e.marked and score(e) >= ARTICLE_SHARE * score(best))]
+        return " ".join(filter(None, map(text_of, beside)))
     if best.parent is None or best.tag in ("body", *ARTICLE):
         return text_of(best)
     top = climb(best, elements)

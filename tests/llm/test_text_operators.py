@@ -235,6 +235,20 @@ def test_articles_in_several_sections_stay_whole():
         assert html_text.main_text(f"<body><div>{links}</div>{page}<div>© Some company</div></body>") == whole
 
 
+def test_article_text_with_names_like_boilerplate_stays():
+    long = "<p>A paragraph of some length, with a comma.</p>" * 3
+    text = " ".join(["A paragraph of some length, with a comma."] * 3)
+    page = ('<nav>Menu</nav><article><header class="entry-header"><h1>Title</h1></header>{}<h2 class="section-header">Head</h2>'
+            '<p class="related-work">Earlier work.</p><section class="relatedWork"><p>More of it.</p></section>'
+            '<p class="share-price">It rose.</p><div class="share-buttons">Share</div><div class="comment-list"><p>Nice one!</p></div>'
+            '<p class="ad">Buy now</p><footer>Tags</footer></article><footer>End</footer>')
+    assert html_text.main_text(page.format(long)) == f"Title {text} Head Earlier work. More of it. It rose."
+    plain = f'<div id="story"><h2 class="section-header">Head</h2>{long}<p class="share-price">It rose.</p></div>'
+    assert html_text.main_text(f"<body><nav>Menu</nav>{plain}</body>") == f"Head {text} It rose."
+    two = f'<body><article>{long}</article><article><p>A second one, shorter.</p></article><article><a href="/x">More</a></article></body>'
+    assert html_text.main_text(two) == f"{text} A second one, shorter."
+
+
 def test_url_rules_and_words(spark):
     cases = {"http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
              "https://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
