@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, DoubleType, FloatType, IntegerType, LongType, ShortType
+from pyspark.sql.types import FractionalType, IntegralType
 
 
 def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
@@ -24,40 +24,38 @@ def union_batches(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-_INT_WIDTHS = [
-    (ByteType(), -(2**7), 2**7 - 1),
-    (ShortType(), -(2**15), 2**15 - 1),
-    (IntegerType(), -(2**31), 2**31 - 1),
-    (LongType(), -(2**63), 2**63 - 1),
-]
+# From narrow to wide: each type holds all values of those before it. Whole numbers beyond bigint need double.
+WIDTHS = ("tinyint", "smallint", "int", "bigint", "double")
+_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 
-def narrow_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Cast whole-valued doubles to integers and integers to the smallest signed width that holds them.
+def needed_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """The narrowest of ``WIDTHS`` that holds all values of each column, found in one pass.
 
-    One aggregation pass finds every column's range and whether all its
-    values are whole; the casts are then plain projections.
+    Whole numbers count as whole even if they are stored as floating point. Nulls and NaN don't count;
+    a column without values is tinyint.
     """
-    numeric = (IntegerType, LongType, ShortType, ByteType, DoubleType, FloatType)
-    cols = [f.name for f in df.schema.fields
-            if isinstance(f.dataType, numeric) and (columns is None or f.name in columns)]
-    if not cols:
-        return df
     aggs = []
-    for c in cols:
-        aggs += [
-            F.min(F.col(c)).cast("double").alias(f"lo_{c}"),
-            F.max(F.col(c)).cast("double").alias(f"hi_{c}"),
-            F.coalesce(F.bool_and(F.col(c) == F.floor(F.col(c))), F.lit(True)).alias(f"whole_{c}"),
-        ]
-    stats = df.agg(*aggs).first()
-    casts = {}
-    for c in cols:
-        lo, hi, whole = stats[f"lo_{c}"], stats[f"hi_{c}"], stats[f"whole_{c}"]
-        if lo is None or not whole:
-            continue
-        for kind, mn, mx in _INT_WIDTHS:
-            if mn <= lo and hi <= mx:
-                casts[c] = F.col(c).cast(kind)
-                break
-    return df.withColumns(casts) if casts else df
+    for c in columns:
+        value = F.when(~F.isnan(F.col(c).cast("double")), F.col(c))
+        aggs += [F.min(value), F.max(value), F.bool_and(value == F.floor(value))]
+    found = df.agg(*aggs).first()
+    types = {}
+    for i, c in enumerate(columns):
+        low, high, whole = found[3 * i:3 * i + 3]
+        fits = [t for t, bits in _BITS.items() if low is None or whole and -(2 ** (bits - 1)) <= low and high < 2 ** (bits - 1)]
+        types[c] = (fits or ["double"])[0]
+    return types
+
+
+def cast_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """``df`` with numeric columns cast to ``types``; NaN becomes null where the type has none."""
+    return df.withColumns({c: (F.col(c) if t == "double" else F.when(~F.isnan(F.col(c).cast("double")), F.col(c))).cast(t)
+                           for c, t in types.items()})
+
+
+def narrow_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cast each numeric column to the narrowest type that holds its values."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, (IntegralType, FractionalType))
+               and (columns is None or f.name in columns)]
+    return cast_types(df, needed_types(df, numeric)) if numeric else df

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.hashing import stable_hash
-from railpulse.functions.timeparse import pad_to
+from railpulse.functions.timeparse import pad_to, strip_space
 from railpulse.operators.ranking import broadcast_small, two_phase_index
 
 SPLITS = ("train", "validation", "test")
@@ -179,10 +179,13 @@ def check_feature_text(stops: DataFrame, examples: DataFrame, key_cols: list[str
 
     One row per example: ``valid``, the number of ``bad_values`` in the stops
     before its cut, and the first bad column in the order of ``feature_cols``.
-    Missing values are not errors.
+    Missing values and white space alone are no errors, nor is white space around a number.
     """
     inputs = stops.join(examples.select(*key_cols, "cut"), key_cols).where(F.col(order_col) < F.col("cut"))
-    fails = [(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()).cast("int") for c in feature_cols]
+    # A cast alone would read "1d" and "1f" as numbers.
+    fails = [((strip_space(c) != "") & (F.col(c).try_cast("double").isNull() | strip_space(c).rlike("[0-9.][dDfF]$"))).cast("int")
+             for c in feature_cols]
+    fails = [F.coalesce(bad, F.lit(0)) for bad in fails]
     places = [F.when(bad == 1, F.lit(i)) for i, bad in enumerate(fails)]
     report = inputs.groupBy(*key_cols).agg(
         F.sum(reduce(add, fails)).cast("int").alias("_bad"), F.min(F.coalesce(*places)).alias("_first")

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.functions.timeparse import strip_space
 from railpulse.operators.delays import refit_next_station_medians
 from railpulse.operators.journeys import JOURNEY_KEYS, number_journeys
 from railpulse.operators.metrics import padded_batch_metrics, paired_values, regression_metrics
@@ -21,7 +22,7 @@ from railpulse.operators.sequences import (
     scale_long,
     scale_wide,
 )
-from railpulse.operators.training import FEATURE_COLUMNS, SCALED_COLUMNS, TARGET_COLUMN, build_training_rows
+from railpulse.operators.training import FEATURE_COLUMNS, ID_COLUMNS, SCALED_COLUMNS, TARGET_COLUMN, build_training_rows
 from railpulse.plans import common
 from railpulse.session import materialize, work_path
 
@@ -114,21 +115,26 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale_long(rows, bounds, SCALED_COLUMNS)
 
 
-def quarantine_bad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_sequences(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Examples whose input feature text will not convert to numbers, with counts and the first bad column.
 
-    The training table is written as delimited text and read back as text,
-    the way a later job receives it; every feature value is then converted.
+    ``table_dir`` holds a training table as delimited text with a header, in one folder per
+    ``source_file`` or with a column of that name. Without it, the table is built from the feed and
+    written there first. Bad examples are kept aside and their number is logged.
     """
-    from railpulse.plans.stages import build_training_table, read_training_csv
-
-    out_dir = work_path(spark, "training-text")
-    build_training_table(spark, data_dir, out_dir)
-    stops = read_training_csv(spark, out_dir, as_text=True).withColumns({
-        "stop_number": F.col("current_stop_number").try_cast("int"),
-        "journey_id": F.col("journey_id").try_cast("bigint"),
+    from railpulse.plans.stages import build_training_table
+
+    if table_dir is None:
+        table_dir = work_path(spark, "training-text")
+        build_training_table(spark, data_dir, table_dir)
+    stops = spark.read.option("header", True).csv(table_dir)
+    features = [c for c in stops.columns if c not in (*ID_COLUMNS, "source_file")]
+    stops = stops.withColumns({
+        "stop_number": strip_space("current_stop_number").try_cast("int"),
+        "journey_id": strip_space("journey_id").try_cast("bigint"),
+        "delay_arr": strip_space(TARGET_COLUMN).try_cast("double"),
     })
-    checked = check_feature_text(stops, examples(spark, data_dir), EXAMPLE_KEYS, FEATURE_COLUMNS)
+    checked = check_feature_text(stops, journey_examples(stops, EXAMPLE_KEYS, SEED), EXAMPLE_KEYS, features)
     checked = materialize(checked, spark, "sequence-check")
     quarantine = checked.where(~F.col("valid"))
     quarantine.write.parquet(work_path(spark, "sequence-quarantine"))

@@ -92,3 +92,31 @@ def read_csv_directory(spark: SparkSession, directory: str, schema: StructType |
     else:
         reader = reader.option("inferSchema", infer_schema)
     return reader.csv(directory)
+
+
+def read_delimited_folder(spark: SparkSession, folder: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Every ``*.csv`` file of a folder as one table, whatever columns each file has and in whatever order.
+
+    Each value stands under the name that its own file's header gives it; case matters in names. A column
+    that a file lacks is null in its rows, as is an empty value. ``source_file`` is the file's name without
+    its ending. ``types`` gives the types of columns; the others stay text, and a value that does not fit
+    its type stops the job. Files with the same header are read together.
+    """
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path").orderBy("path")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path in [r.path for r in found.collect()]:
+        header = spark.read.csv(path).first()
+        if header:
+            layouts.setdefault(tuple(name or f"column_{i}" for i, name in enumerate(header)), []).append(path)
+    names = list(dict.fromkeys(name for header in layouts for name in header if name != "source_file"))
+    types = types or {}
+    source = F.regexp_replace(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))), r"\.csv$", "")
+    table = spark.createDataFrame([], "source_file string").select(
+        "source_file", *[F.lit(None).cast(types.get(name, "string")).alias(name) for name in names])
+    for header, paths in layouts.items():
+        # Columns are read by position, because names may differ in case only.
+        rows = spark.read.schema(", ".join(f"`{i}` string" for i in range(len(header)))).option("header", True).csv(paths)
+        places = {name: F.nullif(F.col(f"`{i}`"), F.lit("")).cast(types.get(name, "string")) for i, name in enumerate(header)}
+        table = table.union(rows.select(source.alias("source_file"), *[
+            places.get(name, F.lit(None).cast(types.get(name, "string"))).alias(name) for name in names]))
+    return table
