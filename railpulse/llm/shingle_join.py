@@ -35,6 +35,8 @@ BLOCK_DOCUMENTS = 512
 MOST_PARTS = 48
 # From so many parts on, an empty part is no sign of a link, and one equal part isn't enough for it.
 PARTS_WITHOUT_EMPTY, PARTS_WITHOUT_SINGLE = 12, 24
+# Sets with empty parts are dealt anew so many times at most; hardly any needs more than three.
+MOST_DEALS = 12
 # Odd multipliers that spread sums of word hashes over 64 bits.
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -69,18 +71,30 @@ def size_classes(size: int, percent: int) -> tuple[tuple[int, int], ...]:
 
 
 def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """One key for each part of a set, equal for two sets that agree on that part."""
+    """One key for each part of a set, equal for two sets that agree on that part.
+
+    Short sets may link by a part that is empty in both. That alone says nothing, so the set is dealt into
+    parts anew, by other hashes, and each of these gives a key instead.
+    """
     keys = []
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
     for most, parts in size_classes(len(hashes), percent):
         if parts == 1:  # only equal sets can link, and those are one already
             continue
         used = min(parts, MOST_PARTS)
         cuts = np.array([(i << 64) // parts for i in range(1, used + 1) if i < parts], np.uint64)
-        at = np.concatenate([[0], np.searchsorted(hashes, cuts), [len(hashes)]])[:used + 1]
-        label = np.arange(used, dtype=np.uint64) * SPREAD[1] + np.array([most], np.uint64) * SPREAD[2]
-        mixed = (sums[at[1:]] - sums[at[:-1]] + label) * SPREAD[0]
-        keys.append((mixed ^ (mixed >> np.uint64(31)))[(at[1:] > at[:-1]) | (parts < PARTS_WITHOUT_EMPTY)])
+        waiting = [(hashes, np.array([most], np.uint64) * SPREAD[2], 0)]
+        while waiting:
+            dealt, label, times = waiting.pop()
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(dealt, dtype=np.uint64)])
+            at = np.concatenate([[0], np.searchsorted(dealt, cuts), [len(dealt)]])[:used + 1]
+            mixed = (sums[at[1:]] - sums[at[:-1]] + np.arange(used, dtype=np.uint64) * SPREAD[1] + label) * SPREAD[0]
+            mixed ^= mixed >> np.uint64(31)
+            full = at[1:] > at[:-1]
+            if parts < PARTS_WITHOUT_EMPTY and times < MOST_DEALS and not full.all():
+                anew = (dealt ^ (dealt >> np.uint64(29))) * SPREAD[1]
+                anew = np.sort(anew ^ (anew >> np.uint64(32)))
+                waiting += [(anew, mixed[i:i + 1], times + 1) for i in np.flatnonzero(~full)]
+            keys.append(mixed[full | (parts < PARTS_WITHOUT_EMPTY) & (times == MOST_DEALS)])
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 

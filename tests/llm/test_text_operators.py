@@ -58,6 +58,25 @@ def test_near_copies_equal_brute_force(documents, words_each, percent):
     assert sorted(map(tuple, found), key=repr) == expected
 
 
+@pytest.mark.parametrize(("size", "percent"), [(18, 80), (18, 90), (40, 80), (6, 80)])
+def test_short_unrelated_sets_share_no_part(size, percent):
+    draw = np.random.default_rng(9)
+    keys = [shingle_join.part_keys(np.unique(draw.integers(0, 2**64, size, np.uint64)), percent) for _ in range(40000)]
+    counts = np.unique(np.concatenate(keys), return_counts=True)[1]
+    assert counts.max() <= 2 and sum(map(len, keys)) < 40000 * 30
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_part(percent):
+    draw = np.random.default_rng(10)
+    for _ in range(20000):
+        common = draw.integers(0, 2**64, draw.integers(4, 45), np.uint64)
+        apart = len(common) * (100 - percent) // percent
+        here, there = np.unique(common), np.unique(np.append(common, draw.integers(0, 2**64, apart, np.uint64)))
+        if apart:
+            assert set(shingle_join.part_keys(here, percent)) & set(shingle_join.part_keys(there, percent))
+
+
 def test_word_encoding_equals_the_library(documents):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
