@@ -38,14 +38,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     so different texts with the same id both stay; of rows that share both, one stays.
     """
     key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
-    keyed = docs.withColumn("_key", key)
-    groups = shingle_join.join_similar(keyed, key="_key", words_each=5, percent=80).select("_key", "component_id").distinct()
-    stay = (keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_key")).alias("first"))
-            .select(F.col("first._key").alias("_key")))
-    same = Window.partitionBy("_key").orderBy(F.xxhash64(*docs.columns))
-    first = keyed.join(stay, "_key", "left_semi").withColumn("_row", F.row_number().over(same))
-    return first.where("_row = 1").select(*docs.columns)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    groups = shingle_join.join_similar(keyed.select("key", "row.text"), key="key", words_each=5, percent=80)
+    order = F.struct(F.col("row.doc_id").isNull().alias("without"), F.col("row.doc_id").alias("doc_id"), "key")
+    stay = (keyed.select("key", order.alias("order")).join(groups.select("key", "component_id").distinct(), "key")
+            .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.key").alias("key")))
+    same = Window.partitionBy("key").orderBy(F.xxhash64("row"))
+    first = keyed.join(stay, "key", "left_semi").withColumn("place", F.row_number().over(same))
+    return first.where("place = 1").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
