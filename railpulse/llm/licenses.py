@@ -40,7 +40,8 @@ PHRASES = {
 
 # What GNU notices put between the name of a license and its version.
 GNU = r"(?: as published by the free software foundation)?(?: either)?(?: version| v)?"
-# Names of licenses as they are written in notices, in lower case and without punctuation.
+# Names of licenses as they are written in notices, in lower case and without punctuation. Names that are also
+# ordinary words or products end in ~: outside license identifiers they count only with "license" right behind them.
 NAMES = {
     "mit": r"mit|expat", "apache-2": r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?|asl ?2(?: 0)?",
     "apache-1.1": r"apache(?: software)?(?: license)?(?: version| v)? ?1 1", "apache": r"apache(?: software)?",
@@ -65,20 +66,22 @@ NAMES = {
     "cpl-1": r"common public license(?:(?: version| v)? ?1 0)?", "ipl-1": r"ibm public license(?:(?: version| v)? ?1 0)?",
     "eupl-1.2": r"(?:european union public licen[cs]e|eupl)(?:(?: version| v)? ?1 [012])?",
     "artistic-1": r"artistic(?: license)?(?: version| v)? ?1(?: 0)?",
-    "artistic-2": r"artistic(?: license)?(?: version| v)? ?2(?: 0)?", "artistic": r"artistic",
-    "bsl-1": r"boost software license(?:(?: version| v)? ?1 0)?|boost", "zlib": r"zlib(?: libpng)?", "libpng": r"libpng",
+    "artistic-2": r"artistic(?: license)?(?: version| v)? ?2(?: 0)?", "artistic": r"artistic~",
+    "bsl-1": r"boost software license(?:(?: version| v)? ?1 0)?|boost~", "zlib": r"zlib(?: libpng)?", "libpng": r"libpng",
     "unlicense": r"unlicense", "wtfpl": r"wtfpl|do what the fuck you want to public license", "beerware": r"beer ?ware",
-    "python-2": r"(?:python software foundation|psf|python)(?: license)?(?:(?: version| v)? ?2(?: 0)?)?", "ruby": r"ruby",
-    "php-3": r"php(?: license)?(?:(?: version| v)? ?3 0?1?)?", "perl": r"perl 5?|same terms as perl",
-    "openssl": r"openssl(?: ssleay)?", "postgresql": r"postgresql", "ncsa": r"(?:university of illinois )?ncsa",
-    "ofl-1.1": r"(?:sil )?(?:open font license|ofl)(?:(?: version| v)? ?1 1)?", "w3c": r"w3c(?: software notice)?",
-    "x11": r"x11|x consortium", "icu": r"icu|unicode", "json": r"json", "vim": r"vim", "curl": r"curl", "tcl": r"tcl tk|tcl",
+    "python-2": r"(?:python software foundation|psf|python) license(?:(?: version| v)? ?2(?: 0)?)?|(?:psf|python)(?: 2(?: 0)?)?~",
+    "ruby": r"ruby~",
+    "php-3": r"php license(?:(?: version| v)? ?3 0?1?)?|php(?: 3 0?1?)?~", "perl": r"perl(?: 5)?~|same terms as perl",
+    "openssl": r"openssl(?: ssleay)?~", "postgresql": r"postgresql~", "ncsa": r"(?:university of illinois )?ncsa",
+    "ofl-1.1": r"(?:sil )?(?:open font license|ofl)(?:(?: version| v)? ?1 1)?", "w3c": r"w3c(?: software notice)?~",
+    "x11": r"x11~|x consortium", "icu": r"(?:icu|unicode)~", "json": r"json~", "vim": r"vim~", "curl": r"curl~",
+    "tcl": r"tcl(?: tk)?~",
     "ms-pl": r"microsoft public license|ms pl", "ms-rl": r"microsoft reciprocal license|ms rl",
     "osl-3": r"open software license(?:(?: version| v)? ?3 0)?|osl(?: 3 0)?", "afl-3": r"academic free license(?:(?: version| v)? ?3 0)?",
     "odbl": r"open database license|odbl", "odc-by": r"open data commons attribution license|odc by",
     "pddl": r"public domain dedication and license|pddl", "ecl-2": r"educational community license(?:(?: version| v)? ?2 0)?",
     "upl-1": r"universal permissive license(?:(?: version| v)? ?1 0)?", "bsl-1.1": r"business source license(?:(?: version| v)? ?1 1)?",
-    "sspl-1": r"server side public license|sspl", "elastic-2": r"elastic license(?:(?: version| v)? ?2 0)?|elastic",
+    "sspl-1": r"server side public license|sspl", "elastic-2": r"elastic license(?:(?: version| v)? ?2 0)?|elastic~",
     "blueoak-1": r"blue oak model license(?:(?: version| v)? ?1 0 0)?", "mulan-2": r"mulan(?: psl| permissive software license)?(?: ?v?2)?",
     "cc0": r"cc0(?: ?1 0)?|cc zero|creative commons zero",
     "cc-by": r"(?:cc by|creative commons attribution)(?: [1234] [05])?",
@@ -100,8 +103,14 @@ FORMS = (
     (r"copy of (?:the )?(?:{name})(?: licen[cs]e)? along with", (" along with ",), 27, 0.9),
     (r"(?:this (?:work|software|file|text|document|program|library) is (?:\w+ ){{0,4}}?)(?:{name})(?: licen[cs]e)",
      (" license ", " licence "), 25, 0.8),
-    (r"(?:{name}) licen[cs]e", (" license ", " licence "), 20, 0.6),
+    (r"(?:{name}) licen[cs]ed?", (" license ", " licence ", " licensed ", " licenced "), 20, 0.6),
+    (r"licen[cs]e(?:d(?: as)?)? (?:{name})", (" license ", " licence ", " licensed ", " licenced "), 18, 0.6),
 )
+# Short names with a version, which mean the license wherever they stand.
+MENTIONS = {
+    "gpl-2": r"gplv2|gpl v?2(?: 0)?", "gpl-3": r"gplv3|gpl v?3(?: 0)?", "lgpl-2.1": r"lgplv2 1|lgpl v?2 1",
+    "lgpl-3": r"lgplv3|lgpl v?3(?: 0)?", "agpl-3": r"agplv3|agpl v?3(?: 0)?",
+}
 # Wordings that grant or keep rights without naming a license.
 WORDINGS = {
     "public-domain": r"(?:dedicated to|released into|placed in|in) the public domain",
@@ -117,10 +126,14 @@ WORDINGS = {
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, best first: the fixed phrases, then each form of notice with each name, then wordings."""
+    """All rules, best first: the fixed phrases, then each form of notice with each name, wordings and mentions."""
     rules = [Rule(label, phrase, (phrase,), 50, 0.9, always=True) for phrase, label in PHRASES.items()]
     for form, keywords, priority, trust in FORMS:
-        rules += [Rule(label, form.format(name=name), keywords, priority, trust) for label, name in NAMES.items()]
+        beside = "" if "identifier" in form else "(?= licen[cs]e)"
+        rules += [Rule(label, form.format(name=name.replace("~", beside)), keywords, priority, trust)
+                  for label, name in NAMES.items()]
+    rules += [Rule(label, name, (" " + label.split("-")[0],), 10, 0.5)
+              for label, name in MENTIONS.items()]
     rules += [Rule(label, wording, ("public domain",) if "public domain" in wording else
                    tuple(" ".join(w.split("(")[0].split(" ")[:3]) for w in wording.split("|")),
                    35, 0.8) for label, wording in WORDINGS.items()]

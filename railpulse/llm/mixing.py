@@ -57,17 +57,18 @@ def mix(documents: DataFrame, weights: DataFrame, by: str = "source", key: str =
     total = shares.agg(F.sum("_documents").alias("rows"), F.sum("weight").alias("weight")).first()
     rate = F.col("weight") / F.lit(total["weight"] or 1.0) * F.lit(total["rows"] or 0) / F.col("_documents")
     steps = materialize(shares.select("_source", per_value(rate, ArrayType(DoubleType()), lambda: poisson_steps)
-                                      .alias("_steps")), name="poisson-steps")
-    numbers = steps.agg(F.sum(F.size("_steps"))).first()[0] or 0
+                                      .alias("steps")), name="poisson-steps")
+    numbers = steps.agg(F.sum(F.size("steps"))).first()[0] or 0
     steps = F.broadcast(steps) if numbers <= BROADCAST_NUMBERS else steps
-    columns = [documents[c] for c in documents.columns]
-    drawn = documents.join(steps, documents[by].eqNullSafe(F.col("_source")))
-    same = F.xxhash64(documents[key], documents[text])
-    copies = F.size(F.filter("_steps", lambda step: step <= F.col("_drawn")))
-    repeated = (drawn.withColumn("_drawn", uniform(same, seed=seed)).withColumn("_copies", copies)
-                .where(F.col("_copies") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
-    placed = repeated.select(*columns, F.xxhash64(F.lit(seed + 1), same, "_copy").alias("_place"))
-    return placed.repartition("_place").sortWithinPartitions("_place").drop("_place")
+    # The documents' own columns travel in one struct, so none of their names can clash with those used here.
+    rows = documents.select(F.struct("*").alias("row"))
+    same = F.xxhash64(F.col("row")[key], F.col("row")[text])
+    drawn = (rows.join(steps, F.col("row")[by].eqNullSafe(F.col("_source")))
+             .withColumn("drawn", uniform(same, seed=seed))
+             .withColumn("copies", F.size(F.filter("steps", lambda step: step <= F.col("drawn")))))
+    repeated = drawn.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    placed = repeated.select("row", F.xxhash64(F.lit(seed + 1), same, "copy").alias("place"))
+    return placed.repartition("place").sortWithinPartitions("place").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,10 +21,17 @@ from railpulse.sources.readers import read_table, table_path
 
 # Host and path beginnings with their verdicts.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
-# Words that mark a page as unwanted when they stand in its address; examples for the classifier.
-UNWANTED = frozenset("""ads adserver adult bet bets betting bingo bonus casino crack download escort gamble gambling jackpot
-    keygen loan loans lottery payday pharmacy pills poker porn replica roulette sex sexy slots spam torrent track tracker
-    viagra warez xxx""".split())
+# Words that hardly stand in the address of a page that is wanted.
+PLAIN = frozenset("""adserver betting casino escort gambling jackpot keygen payday poker porn roulette slots viagra warez
+    xxx""".split())
+# Words that ordinary pages use too. Two different ones make an address an example of unwanted pages.
+DOUBTFUL = frozenset("""ads adult bet bets bingo bonus cheap crack download free gamble instant loan loans lottery pharmacy
+    pills replica sex sexy spam torrent track tracker win""".split())
+UNWANTED = PLAIN | DOUBTFUL
+# How sure the classifier is of a word before it has seen it: as if it had met it so often, shared as all words are.
+PRIOR_WORDS = 2.0
+# How much of the way from an average address to a blocked one a single word can go, unless it is one of PLAIN.
+ONE_WORD = 0.6
 # Share of all words that each unwanted one has at least; short ones are part of too many other words.
 LEAST_SHARE, SHORT_SHARE = 2e-4, 1e-6
 LONGEST_WORD = 24
@@ -112,21 +119,30 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, UNSEEN, " ")
 
 
-def fit_bayes(tokens: DataFrame, unwanted: frozenset[str] = UNWANTED) -> np.ndarray:
+def fit_bayes(tokens: DataFrame) -> np.ndarray:
     """Log odds of each token bucket, and at the end those of an address as such.
 
-    Addresses with a word of ``unwanted`` are the examples to block, all others those to allow. Tokens
-    share a fixed number of buckets, so the model has one size for every corpus.
+    Addresses with a word of ``PLAIN`` or two of ``DOUBTFUL`` are the examples to block, all others those
+    to allow. A word that no example holds says nothing, and no single word outside ``PLAIN`` is enough
+    to block an address. Tokens share a fixed number of buckets, so the model has one size for every corpus.
     """
-    bad = F.arrays_overlap("tokens", F.array(*map(F.lit, sorted(unwanted))))
+    words = lambda of: F.array(*map(F.lit, sorted(of)))
+    bad = F.arrays_overlap("tokens", words(PLAIN)) | (F.size(F.array_intersect("tokens", words(DOUBTFUL))) > 1)
     rows = tokens.select(bad.alias("bad"), "tokens")
     pages = rows.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
     counts = (rows.select("bad", F.explode("tokens").alias("token"))
               .groupBy("bad", bucket(F.col("token")).alias("bucket")).agg(F.count(F.lit(1)).alias("times")).toArrow())
-    times = np.full((2, BUCKETS), 0.01)
+    times = np.zeros((2, BUCKETS))
     times[counts["bad"].to_numpy(zero_copy_only=False).astype(int), counts["bucket"].to_numpy()] += counts["times"].to_numpy()
-    weights = np.log(times / times.sum(axis=1, keepdims=True))
-    return np.append(weights[1] - weights[0], math.log((pages[0] + 1) / (pages[1] + 1)))
+    share = (times.sum(axis=1) + 1) / (times.sum() + 2)
+    seen = times + PRIOR_WORDS * share[:, None]
+    weights = np.log(seen[1] / seen[0]) - math.log(share[1] / share[0])
+    average = math.log((pages[0] + 1) / (pages[1] + 1))
+    plain = tokens.sparkSession.range(1).select(F.transform(words(PLAIN), bucket)).first()[0]
+    enough = weights[plain]
+    weights = np.minimum(weights, ONE_WORD * max(0.0, -average))
+    weights[plain] = np.maximum(enough, 1 - min(0.0, average))
+    return np.append(weights, average)
 
 
 def bucket(token: Column) -> Column:
@@ -136,28 +152,29 @@ def bucket(token: Column) -> Column:
 def judge(pages: DataFrame, texts: Column, url: str = "url", rules: dict[str, str] = RULES) -> DataFrame:
     """``pages`` with a struct ``judged`` of host, path, rule, verdict and the classifier's ``score`` to block.
 
-    Host names are split by the words of ``texts``. Every row stays. Addresses without a host are scored like any other without words.
+    Host names are split by the words of ``texts``. Every row stays, repeated ones too. Addresses that are
+    null or have no host are scored like any other without words. All columns keep their values; only one
+    that is itself called ``judged`` is replaced.
     """
-    host, path = split_url(F.col(url))
+    host, path = split_url(pages[url])
     counts = materialize(count_words(pages.select(texts.alias("text")), "text"), name="page-words")
     hosts = materialize(segment_hosts(pages.select(host.alias("host")), add_unwanted(counts)), name="host-words")
-    words = broadcast_small(hosts.select(F.col("host").alias("_host"), F.col("words").alias("_words")), 100_000)
-    tokens = F.concat(F.coalesce("_words", F.array().cast("array<string>")),
+    words = broadcast_small(hosts, 100_000)
+    tokens = F.concat(F.coalesce(words["words"], F.array().cast("array<string>")),
                       F.regexp_extract_all(F.lower(path), F.lit("[a-z]+"), 0))
-    weights = fit_bayes(pages.select(url, host.alias("_at")).join(words, F.col("_at") == F.col("_host"), "left")
-                        .select(tokens.alias("tokens")))
+    joined = pages.join(words, host == words["host"], "left")
+    weights = fit_bayes(joined.select(tokens.alias("tokens")))
 
     def score(buckets: list[int]) -> float:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, weights[-1] + sum(weights[b] for b in buckets)))))
 
-    joined = pages.join(words, host == F.col("_host"), "left")
-    rule = matching_rule(host, path, rules)
-    verdict = reduce(lambda rest, r: F.when(rule == r, F.lit(rules[r])).otherwise(rest), rules,
-                     F.when(F.col("_score") > 0.5, F.lit("block")).otherwise(F.lit("allow")))
-    scored = joined.withColumn("_score", per_value(F.transform(tokens, bucket), DoubleType(), lambda: score))
-    return scored.select(*(pages[c] for c in pages.columns), F.struct(
-        host.alias("host"), path.alias("path"), rule.alias("rule"), verdict.alias("verdict"),
-        F.col("_score").alias("score")).alias("judged"))
+    scored = joined.select(*(pages[c] for c in pages.columns if c != "judged"), F.struct(
+        host.alias("host"), path.alias("path"), matching_rule(host, path, rules).alias("rule"),
+        per_value(F.transform(tokens, bucket), DoubleType(), lambda: score).alias("score")).alias("judged"))
+    own = F.when(F.col("judged.score") > 0.5, F.lit("block")).otherwise(F.lit("allow"))
+    verdict = reduce(lambda rest, r: F.when(F.col("judged.rule") == r, F.lit(rules[r])).otherwise(rest), rules, own)
+    return scored.withColumn("judged", F.struct("judged.host", "judged.path", "judged.rule", verdict.alias("verdict"),
+                                                "judged.score"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,6 +177,18 @@ def test_standard_license_notices():
         assert {d[0] for d in detect(" " + re.sub("[^a-z0-9]+", " ", notice.lower()) + " ")} == {label}, label
 
 
+def test_short_license_notes_and_ordinary_words():
+    detect = licenses.detector(licenses.signature_rules())()
+    notes = {"released under the artistic direction of Jane": set(), "available under the boost brand": set(),
+             "published under ruby skies, distributed under JSON": set(), "a licensed plumber": set(),
+             "MIT licensed": {"mit"}, "License: MIT": {"mit"}, "GPLv3+": {"gpl-3"}, "licensed CC-BY 4.0": {"cc-by"},
+             "released under the Artistic License": {"artistic"}, "available under the Boost license": {"bsl-1"},
+             "under the terms of the Ruby license": {"ruby"}, "SPDX-License-Identifier: JSON": {"json"},
+             "LGPL v2.1 or later": {"lgpl-2.1"}}
+    for note, labels in notes.items():
+        assert {d[0] for d in detect(" " + re.sub("[^a-z0-9]+", " ", note.lower()) + " ")} == labels, note
+
+
 def test_quality_statistics_and_monotone_trees():
     counts, _ = quality.text_statistics("a b c a b c\nx #|\n\nx #|\ud83d")
     assert counts == [10, 13, 4, 0, 6]
@@ -280,6 +292,32 @@ def test_url_rules_and_words(spark):
                              "total": 1000}) == ["free", "casino", "win"]
 
 
+def test_one_common_word_does_not_block_an_address(spark):
+    # Made-up addresses: most are plain news, some hold several words of unwanted pages.
+    news = [f"http://townnews.org/road/{w}" for w in ("forms", "results", "ship", "maps", "people") for _ in range(40)]
+    bad = ["http://onlinecasino.net/free/bonus", "http://cheappills.net/replica/viagra", "http://warez.net/download/torrent"] * 4
+    asked = {"http://townlibrary.org/download/forms": "allow", "http://town.org/track/results": "allow",
+             "http://museum.org/replica/ship": "allow", "http://citybank.org/loans": "allow", "http://unseen.org/wholly/new": "allow",
+             "http://onlinecasino.org/": "block", "http://unseen.com/free/download/torrent": "block"}
+    text = "news of the town library road museum city bank online cheap unseen"
+    pages = spark.createDataFrame([(u, text) for u in [*news, *bad, *asked]], "url string, text string")
+    found = {r.url: r.judged.verdict for r in urls.judge(pages, F.col("text"), rules={"example/": "allow"}).collect()}
+    assert {u: found[u] for u in asked} == asked
+
+
+def test_columns_named_like_working_ones_keep_their_values(spark):
+    names = ["_copies", "_copy", "_words", "_host", "_key", "_score", "_steps", "copies", "copy", "drawn", "host", "key", "place",
+             "row", "steps", "words"]
+    table = spark.createDataFrame([(1, "one two three", "http://a.org/b", "s", *names)],
+                                  "doc_id long, text string, url string, source string, " + ", ".join(f"{n} string" for n in names))
+    row = table.first()
+    assert urls.judge(table, F.col("text")).drop("judged").collect() == [row]
+    assert corpus_pipeline.drop_near_copies(spark, table, "").collect() == [row]
+    many = table.withColumn("doc_id", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    mixed = mixing.mix(many, mixing.tempered_weights(many))
+    assert mixed.columns == table.columns and mixed.drop("doc_id").distinct().collect() == table.drop("doc_id").collect()
+
+
 def test_near_copies_are_dropped_by_row(spark):
     long = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
     rows = [(1, long), (2, long + " more"), (None, long + " again"), (42, "a clean text of its own"), (None, None),
