@@ -121,11 +121,11 @@ def distinct_trains_by_station(spark: SparkSession, data_dir: str, lg_k: int = H
     A DataSketches HLL sketch per group keeps at most a few kilobytes and
     merges map-side, so the hub station never needs the set of all its
     trains; for small groups the sketch still holds every value and counts
-    exactly.
+    exactly. Repeated records are dropped first, so calls are a plain count.
     """
-    rows = _with_month(common.feed(spark, data_dir))
+    rows = _with_month(common.records(spark, data_dir))
     return rows.groupBy("ptcar_no", "month").agg(
-        F.count_distinct("record_id").alias("calls"),
+        F.count(F.lit(1)).alias("calls"),
         F.hll_sketch_estimate(F.hll_sketch_agg("train_no", lg_k)).alias("trains_approx"),
     )
 

@@ -9,6 +9,7 @@ from railpulse.functions.hashing import seeded_uniform
 from railpulse.operators.cancellations import cancelled_calls as cancelled_calls_op
 from railpulse.operators.forecast import fit_forecaster, predicted_delay
 from railpulse.operators.journeys import JOURNEY_KEYS, journey_table, sequence_stops, with_stop_times
+from railpulse.operators.knock_on import knock_on_chains
 from railpulse.operators.ranking import small_table
 from railpulse.operators.snapshots import SNAPSHOT_FEATURES, hourly_snapshots, passed_calls, running_journeys
 from railpulse.operators.transfers import missed_transfers
@@ -32,6 +33,11 @@ def cancelled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancelled_calls_op(materialize(journeys, spark, "journeys"))
 
 
+def trace_knock_on_delays(spark: SparkSession, data_dir: str, late_s: int = 60, window_min: int = 10) -> DataFrame:
+    """Calls that late trains held up, each traced back to the train where its chain of delays began."""
+    return knock_on_chains(with_stop_times(common.records(spark, data_dir)), late_s, window_min)
+
+
 def forecast_running_trains(spark: SparkSession, data_dir: str, first: str = "2022-06-01 00:00:00",
                             last: str = "2022-06-30 23:00:00", model_dir: str | None = None) -> DataFrame:
     """Forecast arrival delays at all stops ahead of the trains under way, for every hour from ``first`` to ``last``.

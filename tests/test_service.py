@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railpulse.operators.cancellations import cancelled_calls, usual_routes
 from railpulse.operators.journeys import JOURNEY_KEYS, journey_table, sequence_stops, with_stop_times
+from railpulse.operators.knock_on import knock_on_chains
 from railpulse.operators.snapshots import hourly_snapshots, passed_calls, running_journeys
 from railpulse.operators.transfers import missed_transfers
 from railpulse.plans import service
@@ -95,3 +96,19 @@ def test_live_forecasts_beat_the_last_delay(spark, sf001):
     ours, carried = found.join(actual, "record_id").agg(error("predicted"), error("last_delay_arr")).first()
     print("live forecast error", ours, carried)
     assert ours < carried
+
+
+def test_knock_on_delays_lead_back_to_the_first_train(spark):
+    clock = lambda minute: dt.datetime(2022, 1, 3, 10) + dt.timedelta(minutes=minute)
+    # Made-up calls: train 1 is late at 7 and holds up train 2, which then holds up train 3 at 8. Train 4 leaves 8
+    # just after the window, train 5 lost too little, and train 6 has no known departure.
+    rows = [(1, 1, 7, 0, 0, 300), (2, 2, 7, 5, 0, 60), (3, 2, 8, 9, 60, 60), (4, 3, 8, 19, 0, 90), (5, 4, 8, 30, 0, 90),
+            (6, 5, 7, 6, 0, 59), (7, 6, 7, None, 0, 90)]
+    stops = spark.createDataFrame([("f", "03JAN2022", train, i, at, arr, dep, None if m is None else clock(m))
+                                   for i, train, at, m, arr, dep in rows],
+                                  "source_file string, datdep string, train_no long, record_id long, ptcar_no long, "
+                                  "delay_arr int, delay_dep int, real_dep timestamp_ntz")
+    found = knock_on_chains(stops)
+    assert found.columns == ["record_id", "ptcar_no", "lost_s", "blocker_id", "source_id", "links"]
+    assert sorted(map(tuple, found.collect())) == [(2, 7, 60, 1, 1, 1), (4, 8, 90, 3, 1, 2)]
+    assert knock_on_chains(stops.limit(0)).count() == 0
