@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from railpulse.operators.forecast import add_ranges, fit_error_ranges
 from railpulse.operators.training import FEATURE_COLUMNS
 from railpulse.plans import forecast, sequences
 from railpulse.sources.readers import table_path
@@ -16,6 +17,7 @@ KEYS = ["source_file", "journey_id"]
 
 def with_other_delays(spark, source, target, chosen):
     """A copy of the tables in which the stops that ``chosen`` holds for have other, made-up delays."""
+    os.makedirs(target, exist_ok=True)
     for name in ("stations", "weather_sites", "weather_hourly", "route_registry"):
         shutil.copy(table_path(source, name), table_path(target, name))
     feed = spark.read.parquet(table_path(source, "stop_events"))
@@ -82,3 +84,39 @@ def test_errors_by_horizon_add_up_to_the_test_errors(spark, sf0001):
     assert np.average(rows.mae, weights=rows.targets) == pytest.approx(model.mae)
     assert np.average(rows.carry_mae, weights=rows.targets) == pytest.approx(carried.mae)
     assert (rows.rmse >= rows.mae - 1e-9).all()
+
+
+def test_delay_ranges_learn_nothing_from_test_targets(spark, sf0001, tmp_path):
+    keys = [*KEYS, "stop_number"]
+    before = forecast.forecast_delay_ranges(spark, sf0001, model_dir=str(tmp_path / "fitted")).toPandas()
+    assert len(before) > 0 and before.notna().all().all() and (before.lower <= before.upper).all()
+    report = spark.read.parquet(str(tmp_path / "fitted" / "report")).first()
+    assert report.targets == len(before) and report.inside == before.actual.between(before.lower, before.upper).mean()
+    # One test journey gets other delays throughout, all others only from their cut on.
+    first = before.sort_values(keys).iloc[0]
+    whole = (F.col("source_file") == first.source_file) & (F.col("journey_id") == int(first.journey_id))
+    cuts = spark.createDataFrame(before.assign(cut=before.stop_number - before.horizon)[[*KEYS, "cut"]].drop_duplicates())
+    stops = sequences.valid_stops_with_ids(spark, sf0001).join(cuts, KEYS).where(whole | (F.col("stop_number") >= F.col("cut")))
+    chosen = stops.select("record_id").toPandas().record_id.tolist()
+    changed = with_other_delays(spark, sf0001, str(tmp_path / "tables"), F.col("record_id").isin(chosen))
+    after = forecast.forecast_delay_ranges(spark, changed).toPandas()
+    both = before.merge(after, on=keys, suffixes=("", "_after"))
+    own = (both.source_file == first.source_file) & (both.journey_id == first.journey_id)
+    assert len(both) == len(before) == len(after) and (both.actual != both.actual_after).any()
+    assert (both.lower == both.lower_after)[~own].all() and (both.upper == both.upper_after)[~own].all()
+    assert (both.lower != both.lower_after)[own].any()
+
+
+def test_ranges_hold_the_wanted_share_of_errors(spark):
+    # Made-up forecasts: errors grow with the stops ahead; one band has too few forecasts of its own.
+    rows = spark.range(20000).select((1 + F.col("id") % 4).cast("int").alias("horizon"), F.lit(0.0).alias("carried"),
+                                     F.lit(10.0).alias("predicted"), (10 + (F.col("id") % 1001 - 500) * (1 + F.col("id") % 4)).cast("double").alias("actual"))
+    few = rows.limit(20).withColumn("carried", F.lit(900.0))
+    ranges = fit_error_ranges(rows.unionByName(few), 0.9)
+    found = add_ranges(rows.unionByName(few), ranges).toPandas()
+    inside = found.actual.between(found.lower, found.upper)
+    assert len(found) == 20020 and abs(inside.mean() - 0.9) < 0.01
+    width = (found.upper - found.lower)[found.carried == 0].groupby(found.horizon).mean()
+    assert abs(width[1] - 900) < 20 and width[4] > 3 * width[1]
+    unknown = add_ranges(few, fit_error_ranges(rows.limit(0), 0.9)).first()
+    assert (unknown.lower, unknown.upper) == (-float("inf"), float("inf"))
