@@ -32,7 +32,7 @@ DEFAULT_RULE_POLICY = {
 def ingest_stop_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed, de-duplicated stop table written per feed file; unreadable rows quarantined."""
     out_dir = out_dir or work_path(spark, "stop-ingest")
-    ingest_batches(common.records(spark, data_dir), out_dir)
+    ingest_batches(common.feed(spark, data_dir), out_dir)
     return read_clean(spark, out_dir)
 
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from railpulse.operators.ingest import ingest_batches, read_clean, read_quarantine, resume_ingest
+from railpulse.operators.ingest import ingest_batches, read_clean, read_quarantine, resume_ingest, split_clean
 from railpulse.operators.journeys import sequence_stops
 from railpulse.operators.quality import redelivery_report, rule_flags, rule_report
 from tests.builders import feed_rows, straight_journey
@@ -88,3 +88,11 @@ def test_no_python_and_no_single_task_window_in_core_plans(spark, sf0001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan
         assert "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_copies_are_dropped_from_typed_rows(spark):
+    feed = _feed(spark)
+    clean, held = split_clean(feed.unionByName(feed))
+    assert (clean.count(), held.count()) == (9, 3)
+    typing, _, copies = clean._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")[::-1]
+    assert "cast" in typing and "cast" not in copies
