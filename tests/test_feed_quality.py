@@ -96,3 +96,11 @@ def test_copies_are_dropped_from_typed_rows(spark):
     assert (clean.count(), held.count()) == (9, 3)
     typing, _, copies = clean._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")[::-1]
     assert "cast" in typing and "cast" not in copies
+
+
+def test_resumed_ingest_takes_a_feed_with_copies(spark):
+    feed = _feed(spark)
+    out = tempfile.mkdtemp(prefix="run-")
+    resume_ingest(feed.unionByName(feed), out, stop_after=1)
+    log = {r.source_file: tuple(r)[1:] for r in resume_ingest(feed.unionByName(feed), out).collect()}
+    assert log == {"punctuality_raw_2022_01": (20, 7, 3), "punctuality_raw_2022_02": (4, 2, 0)}
