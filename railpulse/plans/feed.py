@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from railpulse.operators.ingest import ingest_batches, read_clean, resume_ingest
@@ -16,7 +17,7 @@ from railpulse.operators.quality import (
     rule_report,
 )
 from railpulse.plans import common
-from railpulse.session import work_path
+from railpulse.session import materialize, work_path
 from railpulse.sources.sinks import write_csv
 
 # What each rule does when it fails while checking a feed.
@@ -52,7 +53,9 @@ def validate_feed_batches(spark: SparkSession, data_dir: str,
                           policy: dict[str, str] | None = None) -> DataFrame:
     """Rows failing each schema rule per feed file, before processing."""
     seq = sequence_stops(common.feed(spark, data_dir), next_cols={})
-    flagged = rule_flags(seq)
+    # Only rows that break a rule are kept, once, for both the quarantine and the report.
+    broken = rule_flags(seq).select("source_file", "record_id", "failed_rules").where(F.size("failed_rules") > 0)
+    flagged = materialize(broken, spark, "feed-rule-flags")
     _, held = enforce_rules(flagged, policy or DEFAULT_RULE_POLICY)
     held.select("source_file", "record_id", "failed_rules").write.parquet(work_path(spark, "feed-rule-quarantine"))
     return rule_report(flagged).select("source_file", "rule", "failing", "example_record")

@@ -104,3 +104,9 @@ def test_resumed_ingest_takes_a_feed_with_copies(spark):
     resume_ingest(feed.unionByName(feed), out, stop_after=1)
     log = {r.source_file: tuple(r)[1:] for r in resume_ingest(feed.unionByName(feed), out).collect()}
     assert log == {"punctuality_raw_2022_01": (20, 7, 3), "punctuality_raw_2022_02": (4, 2, 0)}
+
+
+def test_rule_check_numbers_stops_once(spark, sf0001):
+    from railpulse.plans.feed import validate_feed_batches
+
+    assert "Window" not in validate_feed_batches(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
