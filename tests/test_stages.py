@@ -61,3 +61,15 @@ def test_registry_can_be_extended_again(spark, sf0001, tmp_path):
     stored = str(tmp_path / "registry")
     once = routes.update_route_registry(spark, sf0001, stored).count()
     assert routes.update_route_registry(spark, sf0001, stored).count() == once
+
+
+def test_first_stage_stores_stops_without_derived_columns(spark, sf0001, monkeypatch):
+    stored, write = {}, stages.materialize
+
+    def record(df, *args, name="stage"):
+        stored[name] = set(df.columns)
+        return write(df, *args, name=name)
+
+    monkeypatch.setattr(stages, "materialize", record)
+    stages.stage_one(*stages._stage_one_inputs(spark, sf0001))
+    assert not stored["stage-one-stops"] & {"planned_arr", "latitude", "next_latitude", "relation_encoded"}
