@@ -517,3 +517,11 @@ def test_negative_leg_journeys_on_a_made_up_feed(spark, tmp_path):
     feed.write.parquet(str(tmp_path / "stop_events.parquet"))
     rows = negative_leg_journeys(spark, str(tmp_path)).collect()
     assert [(r.train_no, r.min_leg_min, r.bad_legs, r.first_bad_stop) for r in rows] == [(2, -3.0, 1, 1)]
+
+
+def test_stops_are_shuffled_once_to_drop_copies_and_number_them(spark, capsys):
+    feed = feed_rows(spark, {1: straight_journey([5, 9, 2])})
+    seq = sequence_stops(feed.union(feed))
+    assert sorted((r.ptcar_no, r.stop_number, r.next_ptcar_id) for r in seq.collect()) == [(2, 2, None), (5, 0, 9), (9, 1, 2)]
+    sequence_stops(feed).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1

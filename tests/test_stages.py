@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from railpulse.operators.training import TRAINING_COLUMNS
-from railpulse.plans import forecast, routes, sequences, stages
+from railpulse.plans import forecast, journeys, routes, sequences, stages
 
 
 def test_first_stage_columns_and_rows(spark, sf0001):
@@ -73,3 +73,15 @@ def test_first_stage_stores_stops_without_derived_columns(spark, sf0001, monkeyp
     monkeypatch.setattr(stages, "materialize", record)
     stages.stage_one(*stages._stage_one_inputs(spark, sf0001))
     assert not stored["stage-one-stops"] & {"planned_arr", "latitude", "next_latitude", "relation_encoded"}
+
+
+def test_first_stage_stores_stops_of_valid_routes_only(spark, sf0001, monkeypatch):
+    stored, write = {}, stages.materialize
+
+    def record(df, *args, name="stage"):
+        stored[name] = write(df, *args, name=name)
+        return stored[name]
+
+    monkeypatch.setattr(stages, "materialize", record)
+    out, _ = stages.stage_one(*stages._stage_one_inputs(spark, sf0001))
+    assert 0 < out.count() == stored["stage-one-stops"].count() < journeys.sequence_stops(spark, sf0001).count()
