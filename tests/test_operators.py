@@ -10,9 +10,11 @@ from railpulse.functions.timeparse import clock_minutes, combine_date_time, minu
 from railpulse.operators.encoding import encode_categories
 from railpulse.operators.journeys import journey_table, route_strings, sequence_stops, with_planned_legs
 from railpulse.operators.metrics import regression_metrics
-from railpulse.operators.ranking import two_phase_index
+from railpulse.operators.ranking import drop_most_others, two_phase_index
 from railpulse.operators.routes import route_stats, surviving_journeys, update_route_registry
-from railpulse.operators.sequences import assign_splits, journey_examples, minmax_bounds, padded_batches, scale_long
+from railpulse.operators.sequences import (
+    assign_splits, attach_splits, journey_examples, minmax_bounds, padded_batches, scale_long,
+)
 from railpulse.operators.stations import current_stations
 from railpulse.operators.training import fill_stop_times
 from railpulse.operators.weather import forward_fill
@@ -138,6 +140,28 @@ def test_split_ignores_partitioning(spark):
     assert sorted(a) == sorted(b)
 
 
+@pytest.mark.parametrize("n", [1, 9, 200])
+def test_rows_find_their_split_without_a_shuffle(spark, n):
+    keys = ["source_file", "journey_id"]
+    rows = spark.createDataFrame([(f"f{i % 3}", i, stop) for i in range(n) for stop in range(2)], "source_file string, journey_id long, stop int")
+    splits = assign_splits(rows, keys).collect()
+    found = attach_splits(rows, spark.createDataFrame(splits), keys)
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect()) == sorted((r.source_file, r.journey_id, stop, r.split) for r in splits for stop in range(2))
+
+
+@pytest.mark.parametrize("max_words", [1, 1000])
+def test_rows_with_a_kept_key_are_never_dropped(spark, max_words):
+    rows = spark.range(20_000).selectExpr("concat('f', id % 7) AS file", "id AS train", "id * 2 AS value")
+    kept = rows.where("train % 10 = 3").select("file", "train")
+    found = drop_most_others(rows, kept, ["file", "train"], max_words)
+    assert found.columns == rows.columns
+    assert found.join(kept, ["file", "train"]).count() == kept.count() == 2000
+    if max_words > 1:
+        assert found.count() < 6000
+    assert drop_most_others(rows, kept.limit(0), ["file", "train"]).count() == 0
+
+
 def test_minmax_scaling(spark):
     train = spark.createDataFrame([(1, 10.0, 5.0), (2, 20.0, 5.0)], "record_id long, a double, c double")
     bounds = minmax_bounds(train, {"a": "a", "c": "c"})

@@ -85,3 +85,18 @@ def test_first_stage_stores_stops_of_valid_routes_only(spark, sf0001, monkeypatc
     monkeypatch.setattr(stages, "materialize", record)
     out, _ = stages.stage_one(*stages._stage_one_inputs(spark, sf0001))
     assert 0 < out.count() == stored["stage-one-stops"].count() < journeys.sequence_stops(spark, sf0001).count()
+
+
+def test_first_stage_drops_most_stops_of_invalid_routes_before_gathering_them(spark, sf0001, monkeypatch):
+    gathered, gather = [], stages.sequence_stops
+    monkeypatch.setattr(stages, "sequence_stops", lambda rows, **kw: gathered.append(rows) or gather(rows, **kw))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more journeys than can be broadcast
+    try:
+        inputs = stages._stage_one_inputs(spark, sf0001)
+        out, _ = stages.stage_one(*inputs)
+        whole_rows = gathered[-1]
+        assert "SortMergeJoin" not in whole_rows._jdf.queryExecution().executedPlan().toString()
+        assert out.count() <= whole_rows.count() < 0.7 * inputs[0].count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
