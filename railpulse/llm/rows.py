@@ -1,6 +1,6 @@
-"""Running a plain Python function over one column, batch by batch.
+"""Running plain Python functions over columns, batch by batch.
 
-Only the named column travels to Python; every other column stays in the JVM, so extra columns
+With ``per_value`` only the named column travels to Python; every other column stays in the JVM, so extra columns
 cannot clash with anything an operator uses.
 """
 
@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+# What Python makes of so many texts at once takes a few MB.
+ROWS_AT_ONCE = 500
+
+
+def small_batches(batches: Iterator[pa.RecordBatch | pa.Array], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The same rows, at most ``rows`` at a time, for work that makes much more of a row than it is given."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def per_value(column: Column, returns: DataType, build: Callable[[], Callable[[object], object]]) -> Column:
     """``build()(value)`` for every value of ``column``.
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm.components import connected
+from railpulse.llm.rows import small_batches
 from railpulse.operators.ranking import broadcast_small
 from railpulse.session import materialize
 from railpulse.sources.readers import read_table, table_path
@@ -143,7 +144,7 @@ def join_similar(documents: DataFrame, words_each: int = 3, percent: int = 90, k
     kept = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingles(t, words_each) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.int64()),
@@ -165,7 +166,7 @@ def join_similar(documents: DataFrame, words_each: int = 3, percent: int = 90, k
     wanted = materialize(families.join(named, "set").where(F.col("name").isNotNull()), spark, "families")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingles(t, words_each) for t in batch.column("text").to_pylist()]
             same = pa.array([set_key(s) == k for s, k in zip(sets, batch.column("set").to_pylist())], pa.bool_())
             hashes = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm.boosted_trees import Forest, fit
+from railpulse.llm.rows import small_batches
 from railpulse.session import materialize
 from railpulse.sources.readers import read_table, table_path
 
@@ -213,7 +214,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Reader(characters).words
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label").cast(pa.int64()),
                  pa.array(list(map(words, batch.column("text").to_pylist())), pa.list_(pa.string()))],
@@ -258,7 +259,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = Reader(model.characters).words
-        for texts in batches:
+        for texts in small_batches(batches):
             seen = [evidence(words(t), model.words) for t in texts.to_pylist()]
             yield pa.array(model.trees.probability(np.array(seen, float).reshape(-1, 5)))
 

@@ -148,8 +148,7 @@ class WordEncoder:
     def learn(self, words: set[str]) -> None:
         """Encode the words that aren't known yet."""
         if len(self.ids_of) > CACHED_WORDS:
-            self.ids_of.clear()
-            self.text_of.clear()
+            self.forget()
         new = [w for w in words if w not in self.ids_of]
         pieces = [self.pieces(w) for w in new]
         distinct = list(dict.fromkeys(p for of in pieces for p in of))
@@ -158,6 +157,11 @@ class WordEncoder:
             ids = [i for p in of for i in ids_of[p]]
             self.ids_of[word], self.text_of[word] = array("i", ids).tobytes(), self.decode(ids)
 
+    def forget(self) -> None:
+        """Drop all words learned so far."""
+        self.ids_of.clear()
+        self.text_of.clear()
+
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
         """For each whole text its ids, packed to 32 bits, and the text they decode to; null counts as empty."""
         words = [self.split(t or "") for t in texts]
@@ -186,7 +190,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> WordEncoder:
-    """One encoder for each Python worker, kept between its tasks."""
+    """One encoder for each Python worker, kept between its tasks, which leave no words in it."""
     return WordEncoder(vocabulary)
 
 
@@ -200,11 +204,11 @@ def encode_texts(documents: DataFrame, vocabulary_file: str, key: str = "doc_id"
         vocabulary = documents.sparkSession.sparkContext.broadcast(f.read())
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary.value).encode
+        words = encoder(vocabulary.value)
         for batch in batches:
             for start in range(0, len(batch), ROWS_PER_BATCH):
                 rows = batch.slice(start, ROWS_PER_BATCH)
-                packed, decoded = zip(*encode(rows.column(1).to_pylist()))
+                packed, decoded = zip(*words.encode(rows.column(1).to_pylist()))
                 ends = array("i", [0])
                 for ids in packed:
                     ends.append(ends[-1] + len(ids) // 4)
@@ -212,6 +216,7 @@ def encode_texts(documents: DataFrame, vocabulary_file: str, key: str = "doc_id"
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
                 yield pa.RecordBatch.from_arrays([rows.column(0), ids, pa.array(decoded, pa.string())],
                                                  names=[key, "ids", "decoded"])
+        words.forget()  # the worker's next task may be another step, which needs the memory
 
     kind = documents.schema[key].dataType.simpleString()
     return documents.select(key, text).mapInArrow(apply, f"`{key}` {kind}, ids array<int>, decoded string")

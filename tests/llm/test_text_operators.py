@@ -5,13 +5,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from railpulse.llm import (
-    boosted_trees, html_text, licenses, mixing, neighbours, packing, quality, shingle_join, toxicity, urls, word_pieces,
+    boosted_trees, html_text, licenses, mixing, neighbours, packing, quality, rows, shingle_join, toxicity, urls, word_pieces,
 )
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -351,3 +352,19 @@ def test_mixing_meets_target_weights(spark):
 def test_word_splits_agree_with_their_definition():
     text = "A\x1fb c\x0bd e"
     assert quality.text_statistics(text)[0][0] == len(re.findall("[^\x20\x09-\x0D]+", text))
+
+
+def test_small_batches_hold_every_row_in_order():
+    values = [pa.array(range(1200)), pa.array([], pa.int64()), pa.array([1200])]
+    found = list(rows.small_batches(values, 500))
+    assert [len(v) for v in found] == [500, 500, 200, 1]
+    assert [x for v in found for x in v.to_pylist()] == list(range(1201))
+
+
+def test_word_encoder_forgets_words_and_encodes_them_again():
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = word_pieces.WordEncoder(f.read())
+    first = words.encode(["Some words, some more", None])
+    words.forget()
+    assert not words.ids_of and not words.text_of
+    assert words.encode(["Some words, some more", None]) == first
