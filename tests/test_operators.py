@@ -320,6 +320,26 @@ def test_weather_lookup_with_stop_time_zone(spark):
     assert same.temp == 2.0 and utc.temp == 1.0
 
 
+def test_weather_lookup_holds_only_sites_near_a_station(spark, monkeypatch):
+    from railpulse.operators import weather
+
+    stored = []
+
+    def keep(table, name):
+        stored.append(table)
+        return table
+
+    monkeypatch.setattr(weather, "small_table", keep)
+    hour = F.lit("2022-07-01 08:00:00").cast("timestamp_ntz")
+    stops = spark.range(1).select(F.lit(10).alias("ptcar_no"), F.lit(11).alias("next_ptcar_id"), hour.alias("real_arr"),
+                                  hour.alias("real_dep"), hour.alias("next_planned_arr"))
+    site_map = spark.createDataFrame([(10, 1), (11, 2), (12, None)], "ptcar_id long, site_id long")
+    grid = spark.range(1, 6).select(F.col("id").alias("site_id"), hour.alias("time"), F.col("id").cast("double").alias("temp"))
+    found = weather.attach_weather(stops, site_map, grid, measures=("temp",)).first()
+    assert (found.temp, found.temp_next) == (1.0, 2.0)
+    assert sorted(r.site_id for r in stored[0].collect()) == [1, 2]
+
+
 def test_padded_batch_metrics_weight_by_batch_size(spark):
     from railpulse.operators.metrics import padded_batch_metrics
 

@@ -16,6 +16,19 @@ def test_first_stage_columns_and_rows(spark, sf0001):
     assert ends.where("first != 0 OR last != n - 1 OR rest != 0").count() == 0
 
 
+def test_weather_joins_stops_before_other_columns(spark, sf0001, monkeypatch):
+    seen, attach = [], stages.attach_weather
+
+    def look(stops, *others):
+        seen.extend(stops.columns)
+        return attach(stops, *others)
+
+    monkeypatch.setattr(stages, "attach_weather", look)
+    out, _ = stages.stage_one(*stages._stage_one_inputs(spark, sf0001))
+    assert "ptcar_no" in seen and not {"latitude", "journey_route", "relation_encoded", "median_delay_next_station"} & set(seen)
+    assert out.where("planned_datetime_arr_next IS NOT NULL").count() > 0
+
+
 def test_training_table_round_trip_is_numeric_and_complete(spark, sf0001):
     table = stages.build_training_table(spark, sf0001)
     assert table.columns == ["source_file"] + TRAINING_COLUMNS and len(TRAINING_COLUMNS) == 34
